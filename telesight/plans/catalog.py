@@ -14,8 +14,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telesight.functions.address import ADDRESS_FORMAT_PATTERN, postcode, split_address, street_part
-from telesight.functions.ratios import percent_text, round_amount, safe_ratio
+from telesight.functions import address, ratios
+from telesight.functions.address import ADDRESS_FORMAT_PATTERN, postcode, street_part
+from telesight.functions.ratios import percent_text, safe_ratio
 from telesight.operators import aggregates, joins, ranking, rows, sketches
 from telesight.plans import reports
 from telesight.quality import listings, suites
@@ -177,7 +178,7 @@ def csv_report_sink(spark: SparkSession, folder: str, output_root: str | None =
     summary = reports.department_summary(_staff(spark, folder))
     root = output_root or new_scratch_dir(spark, "reports")
     target = f"{root.rstrip('/')}/department_breakdown"
-    write_single_csv(summary, target, reports.AREA_ORDER)
+    write_single_csv(summary, target, reports.area_order())
     return read_single_csv(spark, target, summary.schema)
 
 
@@ -291,8 +292,8 @@ def regex_cleanup(spark: SparkSession, folder: str) -> DataFrame:
     return profile.select("id", "address", street_part("address").alias("street_address"))
 
 
-def split_address_columns(spark: SparkSession, folder: str) -> DataFrame:
-    return split_address(read_table(spark, folder, "staff_profile"))
+def split_address(spark: SparkSession, folder: str) -> DataFrame:
+    return address.split_address(read_table(spark, folder, "staff_profile"))
 
 
 def row_ratio(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,9 +303,9 @@ def row_ratio(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def round_sales_amount(spark: SparkSession, folder: str) -> DataFrame:
+def round_amount(spark: SparkSession, folder: str) -> DataFrame:
     profile = read_table(spark, folder, "staff_profile")
-    return profile.select("id", "sales_amount", round_amount("sales_amount").alias("sales_amount_rounded"))
+    return profile.select("id", "sales_amount", ratios.round_amount("sales_amount").alias("sales_amount_rounded"))
 
 
 def format_percent(spark: SparkSession, folder: str) -> DataFrame:

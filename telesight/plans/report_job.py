@@ -51,23 +51,23 @@ class ReportSpec:
 
     folder: str
     build: Callable[[Inputs], DataFrame]
-    order: Sequence[Column]
+    order: Callable[[], Sequence[Column]]
 
 
 REPORTS: tuple[ReportSpec, ...] = (
-    ReportSpec("it_data", lambda i: reports.top_sellers(i.staff), reports.TOP_SELLERS_ORDER),
-    ReportSpec("marketing_address_info", lambda i: reports.mailing_list(i.staff), ()),
-    ReportSpec("department_breakdown", lambda i: reports.department_summary(i.staff), reports.AREA_ORDER),
-    ReportSpec("top_3", lambda i: reports.top_performers(i.staff), reports.AREA_RANK_ORDER),
+    ReportSpec("it_data", lambda i: reports.top_sellers(i.staff), reports.top_sellers_order),
+    ReportSpec("marketing_address_info", lambda i: reports.mailing_list(i.staff), list),
+    ReportSpec("department_breakdown", lambda i: reports.department_summary(i.staff), reports.area_order),
+    ReportSpec("top_3", lambda i: reports.top_performers(i.staff), reports.area_rank_order),
     ReportSpec(
         "top_3_most_sold_per_department_netherlands",
         lambda i: reports.top_products(i.telesales, i.staff_calls),
-        reports.AREA_RANK_ORDER,
+        reports.area_rank_order,
     ),
     ReportSpec(
         "best_salesperson",
         lambda i: reports.country_leaders(i.telesales, i.staff_profile),
-        reports.COUNTRY_ORDER,
+        reports.country_order,
     ),
 )
 
@@ -124,7 +124,7 @@ def write_reports(tables: Mapping[str, DataFrame], output_root: str) -> dict[str
     try:
         for spec in REPORTS:
             files[spec.folder] = write_single_csv(
-                spec.build(inputs), f"{output_root.rstrip('/')}/{spec.folder}", spec.order
+                spec.build(inputs), f"{output_root.rstrip('/')}/{spec.folder}", spec.order()
             )
     finally:
         staff.unpersist()

@@ -32,10 +32,25 @@ from telesight.operators.joins import join_anti, join_lookup, join_mapped_key, j
 from telesight.operators.ranking import group_leaders, top_k, top_n_by_total, top_n_per_group
 from telesight.operators.rows import filter_equals
 
-AREA_ORDER: list[Column] = [F.col("area").asc_nulls_first()]
-AREA_RANK_ORDER: list[Column] = [F.col("area").asc_nulls_first(), F.col("rank").asc()]
-COUNTRY_ORDER: list[Column] = [F.col("country").asc_nulls_first()]
-TOP_SELLERS_ORDER: list[Column] = [F.col("sales_amount").desc_nulls_last(), F.col("id").asc_nulls_last()]
+
+def area_order() -> list[Column]:
+    """Report order by department, NULL first."""
+    return [F.col("area").asc_nulls_first()]
+
+
+def area_rank_order() -> list[Column]:
+    """Report order by department, NULL first, then rank."""
+    return [F.col("area").asc_nulls_first(), F.col("rank").asc()]
+
+
+def country_order() -> list[Column]:
+    """Report order by country, NULL first."""
+    return [F.col("country").asc_nulls_first()]
+
+
+def top_sellers_order() -> list[Column]:
+    """Highest sales amount first, NULL last, then ascending id."""
+    return [F.col("sales_amount").desc_nulls_last(), F.col("id").asc_nulls_last()]
 
 
 def staff_rows(staff_calls: DataFrame, staff_profile: DataFrame) -> DataFrame:
@@ -48,7 +63,7 @@ def top_sellers(staff: DataFrame, department: str = "IT", limit: int = 100) -> D
 
     Ties on the amount are broken by ascending id, so the cut is stable.
     """
-    return top_k(filter_equals(staff, "area", department), TOP_SELLERS_ORDER, limit)
+    return top_k(filter_equals(staff, "area", department), top_sellers_order(), limit)
 
 
 def mailing_list(staff: DataFrame, department: str = "Marketing") -> DataFrame:
@@ -73,7 +88,7 @@ def department_summary(staff: DataFrame) -> DataFrame:
                 "call_success_rate"
             ),
         )
-        .orderBy(*AREA_ORDER)
+        .orderBy(*area_order())
     )
 
 
@@ -95,7 +110,7 @@ def top_performers(staff: DataFrame, threshold: float = 0.75, n: int = 3) -> Dat
         percent_text("rate").alias("success_rate_pct"),
         "sales_amount",
         "rank",
-    ).orderBy(*AREA_RANK_ORDER)
+    ).orderBy(*area_rank_order())
 
 
 def bonus_winner(performers: DataFrame) -> DataFrame:
@@ -117,7 +132,7 @@ def top_products(
     per_caller = _sales_per_caller(local, ["product_sold"])
     joined = join_mapped_key(per_caller, staff_calls, "caller_id", "id", "_staff_id", ["area"])
     ranked = top_n_by_total(joined, "area", "product_sold", "_quantity", n, "total_quantity")
-    return ranked.select("area", "product_sold", "total_quantity", "rank").orderBy(*AREA_RANK_ORDER)
+    return ranked.select("area", "product_sold", "total_quantity", "rank").orderBy(*area_rank_order())
 
 
 def top_products_per_country(sales: DataFrame, staff_calls: DataFrame, n: int = 3) -> DataFrame:
@@ -147,7 +162,7 @@ def country_leaders(
     """
     totals = country_totals(sales, staff_profile, by)
     leaders = group_leaders(totals, "country", "total_quantity")
-    return leaders.select("country", *by, "total_quantity").orderBy(*COUNTRY_ORDER)
+    return leaders.select("country", *by, "total_quantity").orderBy(*country_order())
 
 
 def caller_sales_totals(sales: DataFrame, staff_profile: DataFrame) -> DataFrame:
