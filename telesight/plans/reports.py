@@ -118,7 +118,8 @@ def bonus_winner(performers: DataFrame) -> DataFrame:
     return group_leaders(performers, [], "sales_amount")
 
 
-def _sales_per_caller(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sales_per_caller(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Quantity (``_quantity``) and sale rows (``_rows``) per caller and ``keys``."""
     return sales.groupBy("caller_id", *keys).agg(
         F.sum("quantity").alias("_quantity"), F.count(F.lit(1)).alias("_rows")
     )
@@ -129,7 +130,11 @@ def top_products(
 ) -> DataFrame:
     """Per area, the ``n`` products sold in the largest quantity to ``country``."""
     local = filter_equals(sales, "country", country)
-    per_caller = _sales_per_caller(local, ["product_sold"])
+    return top_products_from_caller_sums(sales_per_caller(local, ["product_sold"]), staff_calls, n)
+
+
+def top_products_from_caller_sums(per_caller: DataFrame, staff_calls: DataFrame, n: int = 3) -> DataFrame:
+    """The product ranking from quantities already summed per caller and product."""
     joined = join_mapped_key(per_caller, staff_calls, "caller_id", "id", "_staff_id", ["area"])
     ranked = top_n_by_total(joined, "area", "product_sold", "_quantity", n, "total_quantity")
     return ranked.select("area", "product_sold", "total_quantity", "rank").orderBy(*area_rank_order())
@@ -137,7 +142,7 @@ def top_products(
 
 def top_products_per_country(sales: DataFrame, staff_calls: DataFrame, n: int = 3) -> DataFrame:
     """The product ranking of ``top_products`` for every country at once."""
-    per_caller = _sales_per_caller(sales, ["country", "product_sold"])
+    per_caller = sales_per_caller(sales, ["country", "product_sold"])
     joined = join_mapped_key(per_caller, staff_calls, "caller_id", "id", "_staff_id", ["area"])
     ranked = top_n_by_total(joined, ["country", "area"], "product_sold", "_quantity", n, "total_quantity")
     return ranked.select("country", "area", "product_sold", "total_quantity", "rank")
@@ -147,7 +152,13 @@ def country_totals(
     sales: DataFrame, staff_profile: DataFrame, by: Sequence[str] = ("name",)
 ) -> DataFrame:
     """Units sold per country and salesperson (profile columns ``by``)."""
-    per_caller = _sales_per_caller(sales, ["country"])
+    return country_totals_from_caller_sums(sales_per_caller(sales, ["country"]), staff_profile, by)
+
+
+def country_totals_from_caller_sums(
+    per_caller: DataFrame, staff_profile: DataFrame, by: Sequence[str] = ("name",)
+) -> DataFrame:
+    """Units per country and salesperson from quantities already summed per caller and country."""
     named = join_lookup(per_caller, staff_profile, "caller_id", "id", list(by))
     return named.groupBy("country", *by).agg(F.sum("_quantity").alias("total_quantity"))
 
@@ -160,14 +171,18 @@ def country_leaders(
     Grouping by ``name`` alone merges employees who share a name; pass
     ``by=("caller_id", "name")`` to keep them apart.
     """
-    totals = country_totals(sales, staff_profile, by)
+    return leaders_of_country_totals(country_totals(sales, staff_profile, by), by)
+
+
+def leaders_of_country_totals(totals: DataFrame, by: Sequence[str] = ("name",)) -> DataFrame:
+    """Every salesperson tied for the largest total of their country, in country order."""
     leaders = group_leaders(totals, "country", "total_quantity")
     return leaders.select("country", *by, "total_quantity").orderBy(*country_order())
 
 
 def caller_sales_totals(sales: DataFrame, staff_profile: DataFrame) -> DataFrame:
     """Units sold and joined sale rows per employee id and profile name."""
-    per_caller = _sales_per_caller(sales, [])
+    per_caller = sales_per_caller(sales, [])
     named = join_lookup(per_caller, staff_profile, "caller_id", "id", ["name"])
     return named.groupBy("caller_id", "name").agg(
         F.sum("_quantity").alias("total_quantity"), F.sum("_rows").alias("sales_rows")
@@ -176,7 +191,7 @@ def caller_sales_totals(sales: DataFrame, staff_profile: DataFrame) -> DataFrame
 
 def orphan_sales_by_country(sales: DataFrame, staff_calls: DataFrame) -> DataFrame:
     """Per country, sale rows and units whose caller is NULL or not in the call table."""
-    per_caller = _sales_per_caller(sales, ["country"])
+    per_caller = sales_per_caller(sales, ["country"])
     orphans = join_anti(per_caller, staff_calls, "caller_id", "id")
     return orphans.groupBy("country").agg(
         F.sum("_rows").alias("orphan_rows"), F.sum("_quantity").alias("orphan_quantity")
