@@ -12,7 +12,9 @@ Steps:
    any report is written, so earlier outputs stay untouched.
 3. Build the staff join once, keep it persisted while the four staff
    reports are written, and export each report as one CSV file
-   ``<root>/<folder>/<folder>.csv`` in its report order.
+   ``<root>/<folder>/<folder>.csv`` in its report order. The six exports
+   are independent Spark jobs submitted together, so their single-task
+   write stages overlap instead of running one after another.
 
 Failed assertions remove no rows: the reports run on the data as delivered.
 """
@@ -21,8 +23,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -78,14 +81,29 @@ class JobResult:
     files: dict[str, str]
 
 
+def _run_together(tasks: Mapping[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent Spark actions as concurrent jobs and return their results by name.
+
+    Each action ends in its own small or single-task stage; submitting them
+    together lets the cluster work on all of them instead of idling.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def land_tables(spark: SparkSession, paths: Mapping[str, str], folder: str) -> dict[str, DataFrame]:
     """Parse each CSV once with its declared schema and keep it as Parquet under ``folder``."""
-    landed = {}
-    for name, path in paths.items():
-        target = f"{folder}/{name}"
-        read_csv(spark, path, SCHEMAS[name]).write.mode("errorifexists").parquet(target)
-        landed[name] = spark.read.parquet(target)
-    return landed
+
+    def land(name: str, path: str) -> Callable[[], DataFrame]:
+        def task() -> DataFrame:
+            target = f"{folder}/{name}"
+            read_csv(spark, path, SCHEMAS[name]).write.mode("errorifexists").parquet(target)
+            return spark.read.parquet(target)
+
+        return task
+
+    return _run_together({name: land(name, path) for name, path in paths.items()})
 
 
 def run_report_job(
@@ -120,15 +138,17 @@ def write_reports(tables: Mapping[str, DataFrame], output_root: str) -> dict[str
     staff = reports.staff_rows(tables["staff_calls"], tables["staff_profile"])
     staff = staff.persist(StorageLevel.MEMORY_AND_DISK)
     inputs = Inputs(tables["staff_calls"], tables["staff_profile"], tables["telesales"], staff)
-    files = {}
     try:
-        for spec in REPORTS:
-            files[spec.folder] = write_single_csv(
-                spec.build(inputs), f"{output_root.rstrip('/')}/{spec.folder}", spec.order()
+        staff.count()
+        tasks = {
+            spec.folder: partial(
+                write_single_csv, spec.build(inputs), f"{output_root.rstrip('/')}/{spec.folder}", spec.order()
             )
+            for spec in REPORTS
+        }
+        return _run_together(tasks)
     finally:
         staff.unpersist()
-    return files
 
 
 def report_line_counts(spark: SparkSession, output_root: str) -> DataFrame:
