@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telesight.functions.address import ADDRESS_FORMAT_PATTERN
-from telesight.operators.joins import join_anti
+from telesight.operators.joins import parent_keys
 from telesight.quality.suites import DATASETS
 
 VIOLATION_COLUMNS = ("dataset", "rule", "column_name", "id")
@@ -25,15 +25,6 @@ NON_NEGATIVE_COLUMNS = {
 }
 
 
-def _tagged(df: DataFrame, dataset: str, rule: str, column: str) -> DataFrame:
-    return df.select(
-        F.lit(dataset).alias("dataset"),
-        F.lit(rule).alias("rule"),
-        F.lit(column).alias("column_name"),
-        F.col("id").cast("long").alias("id"),
-    )
-
-
 def repeated_keys(df: DataFrame, key: str = "id") -> DataFrame:
     """Non-NULL key values held by more than one row, with their row count.
 
@@ -53,26 +44,59 @@ def rows_with_repeated_key(df: DataFrame, key: str = "id") -> DataFrame:
     return df.join(repeated_keys(df, key).select(key), on=key, how="left_semi")
 
 
+def _flag_repeated(df: DataFrame, key: str = "id") -> DataFrame:
+    flags = repeated_keys(df, key).select(key, F.lit(True).alias("_repeated"))
+    return df.join(flags, on=key, how="left")
+
+
+def _broken(table: DataFrame, dataset: str, checks: list[tuple[str, str, Column]]) -> DataFrame:
+    """One pass over ``table``: an array of the (rule, column) pairs each row breaks, exploded."""
+    tags = [
+        F.when(condition, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name")))
+        for rule, column, condition in checks
+    ]
+    broken = table.select(
+        F.col("id").cast("long").alias("id"),
+        F.filter(F.array(*tags), lambda t: t.isNotNull()).alias("_broken"),
+    )
+    exploded = broken.select("id", F.explode("_broken").alias("_b"))
+    return exploded.select(
+        F.lit(dataset).alias("dataset"), F.col("_b.rule").alias("rule"), F.col("_b.column_name").alias("column_name"), "id"
+    )
+
+
 def violation_rows(
     tables: Mapping[str, DataFrame],
     address_pattern: str = ADDRESS_FORMAT_PATTERN,
 ) -> DataFrame:
-    """One row per (source row, broken rule): dataset, rule, column_name, id."""
+    """One row per (source row, broken rule): dataset, rule, column_name, id.
+
+    Each table is read in one pass that tags every rule a row breaks; the
+    repeated-id rule adds one partial-aggregated count of ids, and the
+    foreign-key rule one outer join against the distinct staff ids.
+    """
     calls, profile, sales = (tables[name] for name in DATASETS)
-    parts: list[DataFrame] = []
-    for dataset in DATASETS:
-        table = tables[dataset]
-        parts.append(_tagged(table.where(F.col("id").isNull()), dataset, "not_null", "id"))
-        parts.append(_tagged(rows_with_repeated_key(table), dataset, "unique", "id"))
-        for column in NON_NEGATIVE_COLUMNS[dataset]:
-            parts.append(_tagged(table.where(F.col(column) < 0), dataset, "non_negative", column))
-    parts.append(_tagged(join_anti(sales, calls), "telesales", "foreign_key", "caller_id"))
-    over: Column = F.col("calls_successful") > F.col("calls_made")
-    parts.append(
-        _tagged(calls.where(over), "staff_calls", "calls_successful_le_calls_made", "calls_successful")
-    )
-    bad_address = ~F.col("address").rlike(address_pattern)
-    parts.append(_tagged(profile.where(bad_address), "staff_profile", "address_format", "address"))
+    is_null = F.col("id").isNull()
+    repeated = F.coalesce(F.col("_repeated"), F.lit(False))
+
+    def base(dataset: str) -> list[tuple[str, str, Column]]:
+        checks = [("not_null", "id", is_null), ("unique", "id", repeated)]
+        return checks + [("non_negative", c, F.col(c) < 0) for c in NON_NEGATIVE_COLUMNS[dataset]]
+
+    calls_checks = base("staff_calls") + [
+        ("calls_successful_le_calls_made", "calls_successful", F.col("calls_successful") > F.col("calls_made"))
+    ]
+    profile_checks = base("staff_profile") + [
+        ("address_format", "address", ~F.col("address").rlike(address_pattern))
+    ]
+    staff_ids = parent_keys(calls, "id", "_staff_id")
+    flagged_sales = _flag_repeated(sales).join(staff_ids, F.col("caller_id") == F.col("_staff_id"), "left")
+    sales_checks = base("telesales") + [("foreign_key", "caller_id", F.col("_staff_id").isNull())]
+    parts = [
+        _broken(_flag_repeated(calls), "staff_calls", calls_checks),
+        _broken(_flag_repeated(profile), "staff_profile", profile_checks),
+        _broken(flagged_sales, "telesales", sales_checks),
+    ]
     return reduce(DataFrame.unionByName, parts)
 
 
