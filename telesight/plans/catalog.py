@@ -22,6 +22,7 @@ from telesight.plans import reports
 from telesight.quality import listings, suites
 from telesight.quality.rules import findings
 from telesight.sources.csv_files import read_single_csv, write_single_csv
+from telesight.sources.deliveries import delivered_files, latest_delivery_rows
 from telesight.sources.delivered_lines import parse_delivered
 from telesight.sources.scratch import new_scratch_dir
 from telesight.sources.tables import read_table
@@ -173,6 +174,16 @@ def csv_ingest_telesales(spark: SparkSession, folder: str) -> DataFrame:
     return parse_delivered(read_table(spark, folder, "csv_drops"), "telesales")
 
 
+def delivered_files_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file: business date, delay in days, data and malformed lines, delivery number."""
+    return delivered_files(read_table(spark, folder, "csv_drops"))
+
+
+def latest_delivery_telesales(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed sales rows from the latest delivery of each sales file only."""
+    return latest_delivery_rows(read_table(spark, folder, "csv_drops"), "telesales")
+
+
 def csv_report_sink(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
     """Export the department summary as one CSV file and read that file back."""
     summary = reports.department_summary(_staff(spark, folder))
@@ -360,6 +371,13 @@ def report_country_leaders(spark: SparkSession, folder: str) -> DataFrame:
     return reports.country_leaders(read_table(spark, folder, "telesales"), read_table(spark, folder, "staff_profile"))
 
 
+def country_leaders_by_employee(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country, the employee ids tied for the largest total quantity; namesakes stay apart."""
+    return reports.country_leaders(
+        read_table(spark, folder, "telesales"), read_table(spark, folder, "staff_profile"), by=("caller_id", "name")
+    )
+
+
 def caller_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.caller_sales_totals(read_table(spark, folder, "telesales"), read_table(spark, folder, "staff_profile"))
 

@@ -361,6 +361,14 @@ SELECT country, name, total_quantity FROM (
 ) WHERE rnk = 1 ORDER BY country ASC NULLS FIRST
 """
 
+COUNTRY_LEADERS_BY_EMPLOYEE_SQL = """
+SELECT country, caller_id, name, total_quantity FROM (
+  SELECT *, rank() OVER (PARTITION BY country ORDER BY total_quantity DESC NULLS LAST) AS rnk
+  FROM (SELECT t.country, t.caller_id, p.name, CAST(sum(t.quantity) AS BIGINT) AS total_quantity
+        FROM telesales t JOIN staff_profile p ON t.caller_id = p.id GROUP BY t.country, t.caller_id, p.name)
+) WHERE rnk = 1 ORDER BY country ASC NULLS FIRST
+"""
+
 CALLER_SALES_TOTALS_SQL = """
 SELECT t.caller_id, p.name, CAST(sum(t.quantity) AS BIGINT) AS total_quantity, CAST(count(*) AS BIGINT) AS sales_rows
 FROM telesales t JOIN staff_profile p ON t.caller_id = p.id GROUP BY t.caller_id, p.name
@@ -427,6 +435,7 @@ CATALOG_SQL = {
     "report_top_products": REPORT_TOP_PRODUCTS_SQL,
     "top_products_per_country": TOP_PRODUCTS_PER_COUNTRY_SQL,
     "report_country_leaders": REPORT_COUNTRY_LEADERS_SQL,
+    "country_leaders_by_employee": COUNTRY_LEADERS_BY_EMPLOYEE_SQL,
     "caller_sales_totals": CALLER_SALES_TOTALS_SQL,
     "orphan_sales_by_country": ORPHAN_SALES_BY_COUNTRY_SQL,
     "address_audit": ADDRESS_AUDIT_SQL,
