@@ -2,10 +2,12 @@
 
 Two streaming queries share the sales stream:
 
-* a global aggregation (complete mode) of the additive counts: all rows,
-  NULL ids, negative ages and quantities, and orphan callers found by a
-  stream-static outer join against the distinct staff ids. Its one-row
-  state is published per micro-batch;
+* an aggregation per caller (complete mode) of the additive counts: rows,
+  NULL ids, negative ages and quantities. Each micro-batch is summed per
+  caller in its scan tasks before the state shuffle, so a caller holding a
+  large share of the sales adds one row per task. Every micro-batch then
+  joins the per-caller state (one row per caller) to the distinct staff
+  ids to count orphan rows, and publishes the totals as one row;
 * a deduplication on ``id`` that appends each id the first time it is seen
   (NULL once) to a Parquet table. Its state holds the ids seen so far, so a
   duplicate arriving in a later batch than its twin is still recognised.
@@ -66,23 +68,26 @@ def start_sales_checks(
 ) -> SalesCheckQueries:
     """Start both queries over the streaming ``sales``; results go under ``output``."""
     keys = parent_keys(staff_calls, "id", "_staff_id")
-    flagged = sales.join(keys, sales["caller_id"] == keys["_staff_id"], "left_outer")
-    counts = flagged.agg(
+    per_caller = sales.groupBy("caller_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("id").isNull()).alias("null_ids"),
         F.count_if(F.col("age") < 0).alias("negative_age"),
         F.count_if(F.col("quantity") < 0).alias("negative_quantity"),
-        F.count_if(F.col("_staff_id").isNull()).alias("orphans"),
     )
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        publish_epoch(batch, f"{output}/counts", epoch_id)
+        matched = batch.join(keys, batch["caller_id"] == keys["_staff_id"], "left")
+        totals = matched.agg(
+            *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("rows", "null_ids", "negative_age", "negative_quantity")],
+            F.coalesce(F.sum(F.when(F.col("_staff_id").isNull(), F.col("rows"))), F.lit(0)).cast("long").alias("orphans"),
+        )
+        publish_epoch(totals, f"{output}/counts", epoch_id)
 
     def trigger(writer):
         return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
 
     counts_query = trigger(
-        counts.writeStream.outputMode("complete")
+        per_caller.writeStream.outputMode("complete")
         .option("checkpointLocation", f"{checkpoint}/counts")
         .foreachBatch(publish)
     ).start()
