@@ -17,9 +17,8 @@ from telesight.sources.delivered_lines import parse_delivered
 FILE_NAME_PATTERN = r"^(.+)_([0-9]{8})_([0-9]+)\.csv$"
 
 
-def _malformed_by_dataset() -> Column:
-    """The malformed flag of a line under its own dataset's layout; NULL for other datasets."""
-    fields = split_fields(without_carriage_return("line"))
+def _malformed_by_dataset(fields: Column) -> Column:
+    """The malformed flag of a split line under its own dataset's layout; NULL for other datasets."""
     flag = None
     for dataset, layout in LAYOUTS.items():
         _, malformed = parsed_columns(fields, layout)
@@ -36,10 +35,19 @@ def delivered_files(drops: DataFrame) -> DataFrame:
     ranked over the few deliveries of each file name.
     """
     is_data = (F.col("line_no") > 1) & (F.col("line") != F.lit(""))
-    per_file = drops.groupBy("drop_id", "dataset", "file_name").agg(
+    lines = drops.select(
+        "drop_id", "dataset", "file_name", "delivered_at",
+        is_data.alias("_data"),
+        split_fields(without_carriage_return("line")).alias("_fields"),
+    )
+    flagged = lines.select(
+        "drop_id", "dataset", "file_name", "delivered_at", "_data",
+        (F.col("_data") & _malformed_by_dataset(F.col("_fields"))).alias("_malformed"),
+    )
+    per_file = flagged.groupBy("drop_id", "dataset", "file_name").agg(
         F.min("delivered_at").alias("delivered_at"),
-        F.count_if(is_data).alias("data_lines"),
-        F.count_if(is_data & _malformed_by_dataset()).alias("malformed_lines"),
+        F.count_if("_data").alias("data_lines"),
+        F.count_if("_malformed").alias("malformed_lines"),
     )
     date_text = F.regexp_extract("file_name", FILE_NAME_PATTERN, 2)
     business_date = F.when(date_text != F.lit(""), F.try_to_date(date_text, "yyyyMMdd"))
