@@ -2,9 +2,12 @@
 
 A rule states what to count and what count is expected. ``findings``
 compiles all rules about one table into a single aggregate, so each table is
-scanned once however many rules it has; foreign-key rules pre-aggregate the
-child per key before their anti-join, so a hot key costs one row per task.
-The result is a small table, one row per rule:
+scanned once however many rules it has. A foreign-key rule counts child rows
+per key and anti-joins them with the distinct parent keys; Spark is free to
+run that anti-join before the per-key count, which with a broadcast parent
+key set filters the child in its scan tasks, and otherwise shuffles the key
+column with adaptive skew splitting. The result is a small table, one row
+per rule:
 
 ``seq int, dataset string, rule string, column_name string,
 observed bigint, expected bigint, passed boolean``.
@@ -170,15 +173,12 @@ class Findings:
     table: DataFrame
     rules: list[Rule] = field(default_factory=list)
 
-    def without_messages(self) -> DataFrame:
-        return self.table.select(*FINDINGS_SCHEMA.fieldNames())
-
 
 def findings(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Findings:
     """Findings of ``rules`` over ``tables`` (dataset name to DataFrame), ordered by seq.
 
     Rules on the same dataset share one aggregate; each foreign-key rule adds
-    one pre-aggregated anti-join. Columns are those of ``FINDINGS_SCHEMA``
+    one anti-join against the distinct parent keys. Columns are those of ``FINDINGS_SCHEMA``
     plus ``message``, the warning text.
     """
     parts: list[DataFrame] = []

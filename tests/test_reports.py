@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from telesight.plans import reports
 from telesight.sources.tables import STAFF_CALLS_SCHEMA, STAFF_PROFILE_SCHEMA, TELESALES_SCHEMA
 
+# Invented staff and sales rows.
 CALLS = [
     (1, "IT", 100, 80),
     (2, "IT", 50, 45),
