@@ -349,6 +349,10 @@ def report_department_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.department_summary(_staff(spark, folder))
 
 
+def department_summary_normalised(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.department_summary_normalised(_staff(spark, folder))
+
+
 def report_top_performers(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_performers(_staff(spark, folder))
 

@@ -319,6 +319,21 @@ FROM ({_STAFF}) GROUP BY area ORDER BY area ASC NULLS FIRST
 
 CSV_REPORT_SINK_SQL = REPORT_DEPARTMENT_SUMMARY_SQL
 
+_DEPARTMENTS = ("IT", "Marketing", "Games", "Finance", "HR", "Sales", "Support")
+_FOLDED = (
+    "upper(regexp_replace(translate(area, 'áàâäãåéèêëíìîïóòôöõúùûüñçÁÀÂÄÃÅÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜÑÇ', "
+    "'aaaaaaeeeeiiiiooooouuuuncAAAAAAEEEEIIIIOOOOOUUUUNC'), '[\\s.]', '', 'g'))"
+)
+_DEPARTMENT = "CASE " + " ".join(f"WHEN {_FOLDED} = '{d.upper()}' THEN '{d}'" for d in _DEPARTMENTS) + " ELSE area END"
+
+DEPARTMENT_SUMMARY_NORMALISED_SQL = f"""
+SELECT department AS area, {_round2('sum(sales_amount)')} AS total_sales_amount,
+       {_pct(_rate('sum(calls_successful)', 'sum(calls_made)'))} AS call_success_rate,
+       CAST(count(DISTINCT area) AS BIGINT) AS spellings
+FROM (SELECT *, {_DEPARTMENT} AS department FROM ({_STAFF}))
+GROUP BY department ORDER BY area ASC NULLS FIRST
+"""
+
 _PERFORMERS = f"""
 SELECT area, name, {_pct('rate')} AS success_rate_pct, sales_amount, CAST(rnk AS INTEGER) AS rank FROM (
   SELECT *, rank() OVER (PARTITION BY area ORDER BY rate DESC NULLS LAST, sales_amount DESC NULLS LAST) AS rnk
@@ -430,6 +445,7 @@ CATALOG_SQL = {
     "mailing_list_unparsed": MAILING_LIST_UNPARSED_SQL,
     "report_department_summary": REPORT_DEPARTMENT_SUMMARY_SQL,
     "csv_report_sink": CSV_REPORT_SINK_SQL,
+    "department_summary_normalised": DEPARTMENT_SUMMARY_NORMALISED_SQL,
     "report_top_performers": REPORT_TOP_PERFORMERS_SQL,
     "bonus_winner": BONUS_WINNER_SQL,
     "report_top_products": REPORT_TOP_PRODUCTS_SQL,

@@ -92,6 +92,44 @@ def department_summary(staff: DataFrame) -> DataFrame:
     )
 
 
+# The departments of the company, in their canonical spelling.
+DEPARTMENTS = ("IT", "Marketing", "Games", "Finance", "HR", "Sales", "Support")
+
+# Accented letters folded to their base letter when matching department names.
+ACCENTED = "áàâäãåéèêëíìîïóòôöõúùûüñçÁÀÂÄÃÅÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜÑÇ"
+UNACCENTED = "aaaaaaeeeeiiiiooooouuuuncAAAAAAEEEEIIIIOOOOOUUUUNC"
+
+
+def canonical_department(area: str | Column = "area", departments: Sequence[str] = DEPARTMENTS) -> Column:
+    """The known department an area spelling stands for, else the spelling unchanged.
+
+    Spellings are compared without accents, white space, dots and case, so
+    ``it``, ``IT ``, ``I.T.``, ``Gámes`` and ``MARKETING`` fold into their
+    department. NULL stays NULL.
+    """
+    raw = F.col(area) if isinstance(area, str) else area
+    folded = F.upper(F.regexp_replace(F.translate(raw, ACCENTED, UNACCENTED), r"[\s.]", ""))
+    result = None
+    for name in departments:
+        match = folded == F.lit(name.upper())
+        result = F.when(match, F.lit(name)) if result is None else result.when(match, F.lit(name))
+    return result.otherwise(raw)
+
+
+def department_summary_normalised(staff: DataFrame) -> DataFrame:
+    """The department summary after folding spelling variants of the area into its department."""
+    folded = staff.withColumn("_raw_area", F.col("area")).withColumn("area", canonical_department("area"))
+    return (
+        folded.groupBy("area")
+        .agg(
+            round_amount(F.sum("sales_amount")).alias("total_sales_amount"),
+            percent_text(safe_ratio(F.sum("calls_successful"), F.sum("calls_made"))).alias("call_success_rate"),
+            F.count_distinct("_raw_area").alias("spellings"),
+        )
+        .orderBy(*area_order())
+    )
+
+
 def ranked_performers(staff: DataFrame, threshold: float | None, n: int) -> DataFrame:
     """Staff rows with their success rate ``rate``, ranked within area by rate then sales."""
     rated = staff.withColumn("rate", safe_ratio("calls_successful", "calls_made"))

@@ -21,6 +21,7 @@ ORDERED = {
     "report_top_products": ["area", "rank"],
     "report_country_leaders": ["country"],
     "csv_report_sink": ["area"],
+    "department_summary_normalised": ["area"],
 }
 
 
