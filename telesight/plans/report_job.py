@@ -21,7 +21,9 @@ Failed assertions remove no rows: the reports run on the data as delivered.
 
 from __future__ import annotations
 
+import argparse
 import logging
+import sys
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -32,7 +34,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from telesight.plans import reports
-from telesight.quality.suites import DEFAULT_EXPECTED_ROWS, enforce, suite_findings
+from telesight.quality.suites import DEFAULT_EXPECTED_ROWS, DataQualityError, enforce, suite_findings
 from telesight.sources.csv_files import read_csv, report_file, write_single_csv
 from telesight.sources.scratch import new_scratch_dir, remove_own_scratch
 from telesight.sources.tables import SCHEMAS
@@ -160,3 +162,46 @@ def report_line_counts(spark: SparkSession, output_root: str) -> DataFrame:
         for spec in REPORTS
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run the job from the command line, for example with ``spark-submit``.
+
+    Returns 0 when the reports were written and 1 when halt mode stopped the
+    run on a failed assertion.
+    """
+    parser = argparse.ArgumentParser(description="Check the telesales datasets and export the six reports.")
+    parser.add_argument("--staff-calls", required=True, help="CSV file of call counts per employee")
+    parser.add_argument("--staff-profile", required=True, help="CSV file of employee profiles")
+    parser.add_argument("--telesales", required=True, help="CSV file of sales")
+    parser.add_argument("--output", required=True, help="root folder of the report folders")
+    parser.add_argument("--halt-on-failure", action="store_true", help="stop before writing reports if a check fails")
+    parser.add_argument("--skip-intermediate", action="store_true", help="run only the basic checks")
+    parser.add_argument(
+        "--expected-rows", nargs=3, type=int, default=list(DEFAULT_EXPECTED_ROWS), metavar=("CALLS", "PROFILES", "SALES"),
+        help="expected row counts of the three datasets",
+    )
+    args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    spark = SparkSession.builder.appName("telesight-report-job").getOrCreate()
+    try:
+        result = run_report_job(
+            spark,
+            args.staff_calls,
+            args.staff_profile,
+            args.telesales,
+            args.output,
+            halt_on_failure=args.halt_on_failure,
+            skip_intermediate=args.skip_intermediate,
+            expected_rows=args.expected_rows,
+        )
+    except DataQualityError as error:
+        log.error("run stopped: %s", error)
+        return 1
+    for folder, path in result.files.items():
+        log.info("report %s: %s", folder, path)
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from telesight.plans.report_job import REPORTS, report_line_counts, run_report_job
+from telesight.plans.report_job import REPORTS, main, report_line_counts, run_report_job
 from telesight.quality.suites import DataQualityError
 from telesight.sources.csv_files import write_single_csv
 from telesight.sources.tables import STAFF_CALLS_SCHEMA, STAFF_PROFILE_SCHEMA, TELESALES_SCHEMA
@@ -98,3 +98,14 @@ def test_skip_intermediate_runs_only_basic_checks(spark, tmp_path):
     result = run_report_job(spark, *paths, out, halt_on_failure=True, skip_intermediate=True, expected_rows=(5, 5, 7))
     assert [r.seq for r in result.findings] == list(range(1, 15))
     assert len(os.listdir(out)) == len(REPORTS)
+
+
+def test_command_line_runs_and_halts(spark, tmp_path):
+    calls, profiles, sales = write_inputs(spark, str(tmp_path / "in"))
+    out = str(tmp_path / "out")
+    common = ["--staff-calls", calls, "--staff-profile", profiles, "--telesales", sales, "--output", out]
+    assert main(common + ["--expected-rows", "5", "5", "6", "--halt-on-failure"]) == 0
+    assert sorted(os.listdir(out)) == sorted(EXPECTED_LINES)
+    halted = str(tmp_path / "halted")
+    assert main(common[:-1] + [halted, "--halt-on-failure"]) == 1
+    assert not os.path.exists(halted)
