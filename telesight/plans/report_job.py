@@ -127,12 +127,26 @@ def run_report_job(
     landing = new_scratch_dir(spark, "landed")
     try:
         tables = land_tables(spark, paths, landing)
-        checks = suite_findings(tables, intermediate=not skip_intermediate, expected_rows=expected_rows)
-        findings_rows = enforce(checks, halt_on_failure, log)
-        files = write_reports(tables, output_root)
+        return run_checks_and_reports(tables, output_root, halt_on_failure, skip_intermediate, expected_rows)
     finally:
         remove_own_scratch(landing)
-    return JobResult(findings_rows, files)
+
+
+def run_checks_and_reports(
+    tables: Mapping[str, DataFrame],
+    output_root: str,
+    halt_on_failure: bool = False,
+    skip_intermediate: bool = False,
+    expected_rows: Sequence[int] = DEFAULT_EXPECTED_ROWS,
+) -> JobResult:
+    """The job's checks and exports on tables already at hand, such as Parquet scans.
+
+    ``tables`` maps ``staff_calls``, ``staff_profile`` and ``telesales`` to
+    DataFrames with (at least) their declared columns.
+    """
+    checks = suite_findings(tables, intermediate=not skip_intermediate, expected_rows=expected_rows)
+    findings_rows = enforce(checks, halt_on_failure, log)
+    return JobResult(findings_rows, write_reports(tables, output_root))
 
 
 def write_reports(tables: Mapping[str, DataFrame], output_root: str) -> dict[str, str]:

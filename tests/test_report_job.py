@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from telesight.plans.report_job import REPORTS, main, report_line_counts, run_report_job
+from telesight.plans.report_job import REPORTS, main, report_line_counts, run_checks_and_reports, run_report_job
 from telesight.quality.suites import DataQualityError
 from telesight.sources.csv_files import write_single_csv
 from telesight.sources.tables import STAFF_CALLS_SCHEMA, STAFF_PROFILE_SCHEMA, TELESALES_SCHEMA
@@ -109,3 +109,15 @@ def test_command_line_runs_and_halts(spark, tmp_path):
     halted = str(tmp_path / "halted")
     assert main(common[:-1] + [halted, "--halt-on-failure"]) == 1
     assert not os.path.exists(halted)
+
+
+def test_checks_and_reports_on_dataframes(spark, tmp_path):
+    tables = {
+        "staff_calls": spark.createDataFrame(CALLS, STAFF_CALLS_SCHEMA),
+        "staff_profile": spark.createDataFrame(PROFILES, STAFF_PROFILE_SCHEMA),
+        "telesales": spark.createDataFrame(SALES, TELESALES_SCHEMA),
+    }
+    out = str(tmp_path / "out")
+    result = run_checks_and_reports(tables, out, halt_on_failure=True, expected_rows=(5, 5, 6))
+    assert len(result.findings) == 17
+    assert {r.report: r.rows for r in report_line_counts(spark, out).collect()} == EXPECTED_LINES
