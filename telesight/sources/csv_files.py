@@ -14,10 +14,11 @@ import logging
 import posixpath
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyarrow import fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from telesight.sources.scratch import filesystem, new_scratch_dir
@@ -73,6 +74,7 @@ def write_single_csv(
     df: DataFrame,
     output_dir: str,
     order_by: Sequence[str | Column] = (),
+    column_formats: Mapping[str, str] | None = None,
 ) -> str:
     """Export ``df`` as exactly one CSV file with a header and return its path.
 
@@ -80,9 +82,18 @@ def write_single_csv(
     ran in parallel; a single file is written by one task by nature. An empty
     table gives a file holding only the header. The previous file is
     replaced, and nothing else is left in the folder.
+
+    ``column_formats`` maps column names to ``format_string`` patterns, for
+    example ``{"total_sales_amount": "%.2f"}`` to write money without the
+    exponent notation doubles otherwise get; NULL stays an empty field and
+    other columns are written as they are.
     """
     spark = df.sparkSession
     staging = new_scratch_dir(spark, "csv-export")
+    if column_formats:
+        df = df.withColumns(
+            {c: F.when(F.col(c).isNotNull(), F.format_string(fmt, F.col(c))) for c, fmt in column_formats.items()}
+        )
     single = df.repartition(1)
     if order_by:
         single = single.sortWithinPartitions(*order_by)

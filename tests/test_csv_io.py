@@ -70,3 +70,15 @@ def test_inferred_scan_types(spark, tmp_path):
     assert dict(df.dtypes) == {"id": "int", "amount": "double", "label": "string"}
     declared = read_csv(spark, str(path), "id bigint, amount double, label string")
     assert [tuple(r) for r in declared.collect()] == [(1, 2.5, "a"), (2, None, "b")]
+
+
+def test_column_formats_avoid_exponent_notation(spark, tmp_path):
+    df = spark.createDataFrame([("IT", 12345678.9), ("HR", None)], "area string, total double")
+    target = str(tmp_path / "formatted")
+    write_single_csv(df, target, [F.col("area")], column_formats={"total": "%.2f"})
+    with open(os.path.join(target, "formatted.csv"), encoding="utf-8") as f:
+        assert f.read().splitlines() == ["area,total", "HR,", "IT,12345678.90"]
+    plain = str(tmp_path / "plain")
+    write_single_csv(df, plain, [F.col("area")])
+    with open(os.path.join(plain, "plain.csv"), encoding="utf-8") as f:
+        assert f.read().splitlines()[2] == "IT,1.23456789E7"
