@@ -9,7 +9,8 @@ Steps:
 2. Evaluate the data-quality assertions in one Spark job: one aggregate per
    table plus one anti-join. Each failure is logged as a warning; in halt
    mode the failure with the lowest seq raises ``DataQualityError`` before
-   any report is written, so earlier outputs stay untouched.
+   any report is written, so earlier outputs stay untouched. In warn mode
+   nothing waits for the checks, so they run alongside the exports.
 3. Build the staff join once, keep it persisted while the four staff
    reports are written, and export each report as one CSV file
    ``<root>/<folder>/<folder>.csv`` in its report order. The six exports
@@ -145,8 +146,13 @@ def run_checks_and_reports(
     DataFrames with (at least) their declared columns.
     """
     checks = suite_findings(tables, intermediate=not skip_intermediate, expected_rows=expected_rows)
-    findings_rows = enforce(checks, halt_on_failure, log)
-    return JobResult(findings_rows, write_reports(tables, output_root))
+    if halt_on_failure:
+        findings_rows = enforce(checks, True, log)
+        return JobResult(findings_rows, write_reports(tables, output_root))
+    done = _run_together(
+        {"checks": partial(enforce, checks, False, log), "reports": partial(write_reports, tables, output_root)}
+    )
+    return JobResult(done["checks"], done["reports"])
 
 
 def write_reports(tables: Mapping[str, DataFrame], output_root: str) -> dict[str, str]:
