@@ -103,15 +103,18 @@ def violation_rows(
 def duplicate_ids(df: DataFrame, dataset: str, key: str = "id") -> DataFrame:
     """Each non-NULL id on several rows: how many rows, and how many distinct whole rows.
 
-    Whole rows are first grouped exactly (NULL equal to NULL), then counted
-    per id; both steps combine partial counts before their shuffle.
+    The repeated ids are found from the id column alone (counted partially
+    per task); only the rows carrying them are then grouped by all their
+    columns (NULL equal to NULL) and counted per id. The wide shuffle thus
+    carries the repeated rows, not the whole table.
     """
-    per_row = df.where(F.col(key).isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_id = (
-        per_row.groupBy(key)
-        .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("distinct_rows"))
-        .where(F.col("copies") > 1)
+    repeated = repeated_keys(df, key).select(key)
+    per_row = (
+        df.join(repeated, on=key, how="left_semi")
+        .groupBy(*df.columns)
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
+    per_id = per_row.groupBy(key).agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("distinct_rows"))
     return per_id.select(
         F.lit(dataset).alias("dataset"),
         F.col(key).cast("long").alias("id"),
