@@ -139,19 +139,23 @@ def quality_warnings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def violation_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every source row that breaks a rule, once per broken rule, for inspection."""
     return listings.violation_rows(_tables(spark, folder))
 
 
 def duplicate_ids_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Each id held by several rows of a table, with its copies and distinct whole rows."""
     return listings.duplicate_ids_listing(_tables(spark, folder))
 
 
 def count_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """All sales rows, and those with a negative quantity."""
     sales = read_table(spark, folder, "telesales")
     return aggregates.count_rows(sales, F.col("quantity") < 0, "negative_quantity")
 
 
 def count_distinct_with_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct sale ids (NULL counting as one) and the duplicate count they imply."""
     sales = read_table(spark, folder, "telesales")
     return sales.agg(
         aggregates.distinct_with_null("id").alias("distinct_ids"),
@@ -163,14 +167,17 @@ def count_distinct_with_null(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_ingest_staff_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed call-count rows from every delivered call-count line, malformed lines flagged."""
     return parse_delivered(read_table(spark, folder, "csv_drops"), "staff_calls")
 
 
 def csv_ingest_staff_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed profile rows from every delivered profile line, malformed lines flagged."""
     return parse_delivered(read_table(spark, folder, "csv_drops"), "staff_profile")
 
 
 def csv_ingest_telesales(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed sales rows from every delivered sales line, malformed lines flagged."""
     return parse_delivered(read_table(spark, folder, "csv_drops"), "telesales")
 
 
@@ -197,22 +204,27 @@ def csv_report_sink(spark: SparkSession, folder: str, output_root: str | None =
 
 
 def join_shared_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The staff rows: call counts and profiles joined on their shared id."""
     return _staff(spark, folder)
 
 
 def join_mapped_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales joined to their caller's call-count row, keeping both keys and the department."""
     return joins.join_mapped_key(read_table(spark, folder, "telesales"), read_table(spark, folder, "staff_calls"))
 
 
 def join_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales with their caller's name looked up from the profiles."""
     return joins.join_lookup(read_table(spark, folder, "telesales"), read_table(spark, folder, "staff_profile"))
 
 
 def join_anti(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales whose caller is NULL or not in the call-count table."""
     return joins.join_anti(read_table(spark, folder, "telesales"), read_table(spark, folder, "staff_calls"))
 
 
 def group_multi_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """Per department: sales amount, calls made and successful calls of the staff rows."""
     return aggregates.group_sums(
         _staff(spark, folder),
         "area",
@@ -225,89 +237,107 @@ def group_multi_sum(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def group_composite_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """Units sold per customer country and product."""
     sales = read_table(spark, folder, "telesales")
     return aggregates.group_sums(sales, ["country", "product_sold"], {"total_quantity": "quantity"})
 
 
 def group_ratio_of_sums(spark: SparkSession, folder: str) -> DataFrame:
+    """Pooled call success rate per department."""
     calls = read_table(spark, folder, "staff_calls")
     return aggregates.ratio_of_sums(calls, "area", "calls_successful", "calls_made", "success_rate")
 
 
 def top_n_per_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Per department, staff rows ranked up to 3 by success rate, then sales amount."""
     ranked = reports.ranked_performers(_staff(spark, folder), threshold=None, n=3)
     return ranked.select("area", "id", "rate", "sales_amount", "rank")
 
 
 def top_n_by_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country, the products ranked up to 3 by units sold."""
     sales = read_table(spark, folder, "telesales")
     return ranking.top_n_by_total(sales, "country", "product_sold", "quantity", 3, "total_quantity")
 
 
 def group_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country, every caller tied for the most units sold."""
     sales = read_table(spark, folder, "telesales")
     totals = aggregates.group_sums(sales, ["country", "caller_id"], {"total_quantity": "quantity"})
     return ranking.group_leaders(totals, "country", "total_quantity")
 
 
 def top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 profiles with the highest sales amount, ties broken by id."""
     profile = read_table(spark, folder, "staff_profile")
     order = [F.col("sales_amount").desc_nulls_last(), F.col("id").asc_nulls_last()]
     return ranking.top_k(profile, order, 100)
 
 
 def project_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The profile id, renamed caller_id, and the name."""
     return rows.project_columns(read_table(spark, folder, "staff_profile"), [("id", "caller_id"), "name"])
 
 
 def derive_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Call-count rows with their success rate and its percentage text appended."""
     calls = read_table(spark, folder, "staff_calls")
     rate = safe_ratio("calls_successful", "calls_made")
     return calls.withColumns({"success_rate": rate, "success_rate_pct": percent_text(rate)})
 
 
 def filter_equals(spark: SparkSession, folder: str) -> DataFrame:
+    """Call-count rows of the IT department, spelled exactly."""
     return rows.filter_equals(read_table(spark, folder, "staff_calls"), "area", "IT")
 
 
 def filter_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiles with a negative sales amount."""
     return rows.filter_threshold(read_table(spark, folder, "staff_profile"), "sales_amount", "<", 0)
 
 
 def filter_column_compare(spark: SparkSession, folder: str) -> DataFrame:
+    """Call-count rows with more successful calls than calls made."""
     calls = read_table(spark, folder, "staff_calls")
     return calls.where(F.col("calls_successful") > F.col("calls_made"))
 
 
 def filter_is_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales without an id."""
     return read_table(spark, folder, "telesales").where(F.col("id").isNull())
 
 
 def filter_regex_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiles whose address does not start with street, number and postcode."""
     profile = read_table(spark, folder, "staff_profile")
     return rows.filter_regex_mismatch(profile, "address", ADDRESS_FORMAT_PATTERN)
 
 
 def sort_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Call-count rows ordered by department, then id, NULLs first."""
     calls = read_table(spark, folder, "staff_calls")
     return calls.orderBy(F.col("area").asc_nulls_first(), F.col("id").asc_nulls_first())
 
 
 def regex_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Each profile address with its first postcode."""
     profile = read_table(spark, folder, "staff_profile")
     return profile.select("id", "address", postcode("address").alias("zip_code"))
 
 
 def regex_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each profile address with its street part (postcodes removed, punctuation tidied)."""
     profile = read_table(spark, folder, "staff_profile")
     return profile.select("id", "address", street_part("address").alias("street_address"))
 
 
 def split_address(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiles with postcode and street part appended."""
     return address.split_address(read_table(spark, folder, "staff_profile"))
 
 
 def row_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Call-count rows with their success rate."""
     calls = read_table(spark, folder, "staff_calls")
     return calls.select(
         "id", "calls_made", "calls_successful", safe_ratio("calls_successful", "calls_made").alias("success_rate")
@@ -315,17 +345,20 @@ def row_ratio(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def round_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiles with the sales amount rounded to cents."""
     profile = read_table(spark, folder, "staff_profile")
     return profile.select("id", "sales_amount", ratios.round_amount("sales_amount").alias("sales_amount_rounded"))
 
 
 def format_percent(spark: SparkSession, folder: str) -> DataFrame:
+    """Each employee id with its success rate as percentage text."""
     calls = read_table(spark, folder, "staff_calls")
     rate = safe_ratio("calls_successful", "calls_made")
     return calls.select("id", percent_text(rate).alias("success_rate_pct"))
 
 
 def approx_distinct_callers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct callers per customer country."""
     sales = read_table(spark, folder, "telesales")
     return sketches.approx_distinct(sales, "country", "caller_id", "distinct_callers")
 
@@ -334,44 +367,54 @@ def approx_distinct_callers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_top_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 IT staff rows with the highest sales amount."""
     return reports.top_sellers(_staff(spark, folder))
 
 
 def report_mailing_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Street part and postcode of every Marketing staff row."""
     return reports.mailing_list(_staff(spark, folder))
 
 
 def mailing_list_unparsed(spark: SparkSession, folder: str) -> DataFrame:
+    """Marketing staff rows whose address holds no postcode."""
     return reports.mailing_list_unparsed(_staff(spark, folder))
 
 
 def report_department_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per department: total sales amount and pooled call success rate."""
     return reports.department_summary(_staff(spark, folder))
 
 
 def department_summary_normalised(spark: SparkSession, folder: str) -> DataFrame:
+    """The department summary with area spellings folded into their department."""
     return reports.department_summary_normalised(_staff(spark, folder))
 
 
 def report_top_performers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per department, the top three employees above a 75% success rate."""
     return reports.top_performers(_staff(spark, folder))
 
 
 def bonus_winner(spark: SparkSession, folder: str) -> DataFrame:
+    """The top performer with the highest sales amount."""
     return reports.bonus_winner(reports.top_performers(_staff(spark, folder)))
 
 
 def report_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Per department, the three products sold most to the Netherlands."""
     return reports.top_products(read_table(spark, folder, "telesales"), read_table(spark, folder, "staff_calls"))
 
 
 def top_products_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country and department, the three products sold most."""
     return reports.top_products_per_country(
         read_table(spark, folder, "telesales"), read_table(spark, folder, "staff_calls")
     )
 
 
 def report_country_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country, the salesperson names with the most units sold."""
     return reports.country_leaders(read_table(spark, folder, "telesales"), read_table(spark, folder, "staff_profile"))
 
 
@@ -383,12 +426,15 @@ def country_leaders_by_employee(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def caller_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Units sold and sale rows per employee with a profile."""
     return reports.caller_sales_totals(read_table(spark, folder, "telesales"), read_table(spark, folder, "staff_profile"))
 
 
 def orphan_sales_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country, sale rows and units without a known caller."""
     return reports.orphan_sales_by_country(read_table(spark, folder, "telesales"), read_table(spark, folder, "staff_calls"))
 
 
 def address_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per profile: postcode, street part and whether the address layout is valid."""
     return reports.address_audit(read_table(spark, folder, "staff_profile"))
