@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from telesight.functions.csv_line import LAYOUTS, parsed_columns, split_fields, without_carriage_return
+from telesight.functions.csv_line import LAYOUTS, line_problems, parsed_columns, split_fields, without_carriage_return
 from telesight.sources.delivered_lines import parse_delivered
 
 # Delivered file names: dataset, business date as YYYYMMDD, serial number.
@@ -72,3 +72,28 @@ def latest_delivery_rows(drops: DataFrame, dataset: str) -> DataFrame:
     )
     latest = files.select(F.col("_latest.drop_id").alias("drop_id"))
     return parse_delivered(drops.join(latest, on="drop_id", how="left_semi"), dataset)
+
+
+def malformed_lines(drops: DataFrame) -> DataFrame:
+    """Every malformed data line, once per problem, for fixing deliveries.
+
+    ``problem`` is ``field_count`` for a line with too few or too many
+    fields, or the name of a number column whose field does not parse. Each
+    line is split once and checked against its own dataset's layout in the
+    same pass.
+    """
+    lines = drops.where((F.col("line_no") > 1) & (F.col("line") != F.lit(""))).select(
+        "drop_id", "dataset", "file_name", "line_no", "line",
+        split_fields(without_carriage_return("line")).alias("_fields"),
+    )
+    found = None
+    for dataset, layout in LAYOUTS.items():
+        names = F.array(*[F.when(condition, F.lit(name)) for name, condition in line_problems(F.col("_fields"), layout)])
+        problems = F.filter(names, lambda p: p.isNotNull())
+        condition = F.col("dataset") == F.lit(dataset)
+        found = F.when(condition, problems) if found is None else found.when(condition, problems)
+    exploded = lines.select(
+        "drop_id", "dataset", "file_name", "line_no", F.size("_fields").alias("fields"), "line",
+        F.explode(found).alias("problem"),
+    )
+    return exploded.select("drop_id", "dataset", "file_name", "line_no", "problem", "fields", "line")
