@@ -31,22 +31,33 @@ def _completed(fs: pafs.FileSystem, folder: str) -> bool:
     return fs.get_file_info(posixpath.join(folder, "_SUCCESS")).type == pafs.FileType.File
 
 
-def latest_epoch_folder(root: str) -> str | None:
-    """The newest completed attempt under ``root``, or None before the first batch."""
+def completed_epoch_folders(root: str) -> list[str]:
+    """One completed attempt folder per published epoch under ``root``, oldest first."""
     fs, path = filesystem(root)
     if fs.get_file_info(path).type == pafs.FileType.NotFound:
-        return None
+        return []
     epochs = sorted(
-        (info.path for info in fs.get_file_info(pafs.FileSelector(path))
-         if info.type == pafs.FileType.Directory and re.search(r"epoch=\d+$", info.path)),
-        reverse=True,
+        info.path
+        for info in fs.get_file_info(pafs.FileSelector(path))
+        if info.type == pafs.FileType.Directory and re.search(r"epoch=\d+$", info.path)
     )
     prefix = root[: len(root) - len(path)] if root.endswith(path) else ""
+    folders = []
     for epoch in epochs:
-        for info in fs.get_file_info(pafs.FileSelector(epoch)):
-            if info.type == pafs.FileType.Directory and _completed(fs, info.path):
-                return prefix + info.path
-    return None
+        attempts = sorted(
+            info.path
+            for info in fs.get_file_info(pafs.FileSelector(epoch))
+            if info.type == pafs.FileType.Directory and _completed(fs, info.path)
+        )
+        if attempts:
+            folders.append(prefix + attempts[0])
+    return folders
+
+
+def latest_epoch_folder(root: str) -> str | None:
+    """The newest completed attempt under ``root``, or None before the first batch."""
+    folders = completed_epoch_folders(root)
+    return folders[-1] if folders else None
 
 
 def read_latest(spark: SparkSession, root: str, schema: T.StructType | str) -> DataFrame:

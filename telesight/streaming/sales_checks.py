@@ -8,19 +8,20 @@ Two streaming queries share the sales stream:
   large share of the sales adds one row per task. Every micro-batch then
   joins the per-caller state (one row per caller) to the distinct staff
   ids to count orphan rows, and publishes the totals as one row;
-* a deduplication on ``id`` that appends each id the first time it is seen
-  (NULL once) to a Parquet table. Its state holds the ids seen so far, so a
-  duplicate arriving in a later batch than its twin is still recognised.
+* a stateless step that publishes each micro-batch's distinct ids (NULL
+  once). Deduplicating within the batch is partial per task, so an id held
+  by a large share of the rows adds one row per task.
 
 ``sales_check_findings`` combines the latest counts with the number of
-distinct ids into the six findings rows a batch run gives for ``telesales``.
+distinct ids over all published batches, so a duplicate arriving in a later
+batch than its twin is still recognised, into the six findings rows a batch
+run gives for ``telesales``.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,8 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from telesight.operators.joins import parent_keys
 from telesight.quality import rules
-from telesight.sources.scratch import filesystem
-from telesight.streaming.publish import publish_epoch, read_latest
+from telesight.streaming.publish import completed_epoch_folders, publish_epoch, read_latest
 
 DATASET = "telesales"
 
@@ -91,20 +91,20 @@ def start_sales_checks(
         .option("checkpointLocation", f"{checkpoint}/counts")
         .foreachBatch(publish)
     ).start()
+    def publish_ids(batch: DataFrame, epoch_id: int) -> None:
+        publish_epoch(batch.select("id").distinct(), f"{output}/ids", epoch_id)
+
     ids_query = trigger(
-        sales.select("id").dropDuplicates(["id"]).writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", f"{checkpoint}/distinct_ids")
-    ).start(f"{output}/distinct_ids")
+        sales.writeStream.option("checkpointLocation", f"{checkpoint}/distinct_ids").foreachBatch(publish_ids)
+    ).start()
     return SalesCheckQueries(counts_query, ids_query)
 
 
 def sales_check_findings(spark: SparkSession, output: str, expected_rows: int = 10000) -> DataFrame:
     """Findings seq 5, 6, 9, 13, 14 and 15 for telesales from the latest stream state."""
     counts = read_latest(spark, f"{output}/counts", COUNTS_SCHEMA)
-    ids = f"{output}/distinct_ids"
-    fs, path = filesystem(ids)
-    distinct = 0 if fs.get_file_info(path).type == pafs.FileType.NotFound else spark.read.parquet(ids).count()
+    batches = completed_epoch_folders(f"{output}/ids")
+    distinct = spark.read.schema("id bigint").parquet(*batches).distinct().count() if batches else 0
     checks = [
         (rules.not_null(5, DATASET), F.col("null_ids")),
         (rules.unique(6, DATASET), F.col("rows") - F.lit(distinct)),
