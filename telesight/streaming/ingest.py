@@ -12,6 +12,11 @@ resumes where it left off and lands every line once.
 
 from __future__ import annotations
 
+import argparse
+import logging
+import sys
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -56,3 +61,38 @@ def start_delivered_ingest(
 def read_landing(spark: SparkSession, landing: str) -> DataFrame:
     """The committed rows of a landing table written by ``start_delivered_ingest``."""
     return spark.read.parquet(landing)
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run the ingest from the command line, for example with ``spark-submit``.
+
+    Without ``--continuous`` it ingests what has arrived and exits; with it,
+    it keeps watching the folder on the given trigger interval.
+    """
+    parser = argparse.ArgumentParser(description="Ingest delivered CSV files into a typed landing table.")
+    parser.add_argument("--drops", required=True, help="folder where delivered files arrive")
+    parser.add_argument("--landing", required=True, help="landing table folder")
+    parser.add_argument("--checkpoint", required=True, help="checkpoint folder of the stream")
+    parser.add_argument("--dataset", default="telesales", choices=["staff_calls", "staff_profile", "telesales"])
+    parser.add_argument("--files-per-batch", type=int, default=1)
+    parser.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
+    parser.add_argument("--trigger-interval", default="1 minute")
+    args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    spark = SparkSession.builder.appName("telesight-ingest").getOrCreate()
+    query = start_delivered_ingest(
+        spark,
+        args.drops,
+        args.landing,
+        args.checkpoint,
+        dataset=args.dataset,
+        files_per_batch=args.files_per_batch,
+        available_now=not args.continuous,
+        processing_time=args.trigger_interval,
+    )
+    query.awaitTermination()
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())

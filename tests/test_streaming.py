@@ -13,6 +13,7 @@ from telesight.plans import reports
 from telesight.quality import suites
 from telesight.sources.delivered_lines import parse_delivered
 from telesight.sources.tables import CSV_DROPS_SCHEMA, STAFF_CALLS_SCHEMA, STAFF_PROFILE_SCHEMA, TELESALES_SCHEMA
+from telesight.streaming.ingest import main as ingest_main
 from telesight.streaming.ingest import read_landing, start_delivered_ingest
 from telesight.streaming.leaders import (
     current_country_leaders,
@@ -126,3 +127,19 @@ def test_csv_ingest_stream_lands_each_line_once(spark, tmp_path):
     want = parse_delivered(df, "telesales").collect()
     assert len(got) == 60
     assert_same_rows([tuple(r) for r in got], [tuple(r) for r in want])
+
+
+def test_ingest_command_line(spark, tmp_path):
+    at = datetime(2026, 4, 2)
+    # Invented delivery: a header, two good lines and one short line.
+    lines = ["id,area,calls_made,calls_successful", "1,IT,10,5", "2,HR,4,4", "3,Games"]
+    df = spark.createDataFrame(
+        [(7, "staff_calls", "staff_calls_20260401_1.csv", at, i + 1, line) for i, line in enumerate(lines)],
+        CSV_DROPS_SCHEMA,
+    )
+    watched = str(tmp_path / "incoming")
+    df.coalesce(1).write.parquet(watched)
+    landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
+    assert ingest_main(["--drops", watched, "--landing", landing, "--checkpoint", ckpt, "--dataset", "staff_calls"]) == 0
+    got = sorted(tuple(r) for r in read_landing(spark, landing).collect())
+    assert got == [(7, 2, 1, "IT", 10, 5, False), (7, 3, 2, "HR", 4, 4, False), (7, 4, 3, "Games", None, None, True)]
