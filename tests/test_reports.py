@@ -237,3 +237,14 @@ def test_per_caller_presum_matches_plain_join(spark):
     assert sorted((r[0], r[1], r[2]) for r in fast) == sorted(
         (r.area, r.product_sold, r.t) for r in slow
     )
+
+
+def test_leaders_without_groups(spark):
+    from telesight.operators.ranking import group_leaders
+
+    df = spark.createDataFrame([(1, 5.0), (2, 7.0), (3, 7.0), (4, None)], "id int, v double")
+    assert sorted(r.id for r in group_leaders(df, [], "v").collect()) == [2, 3]
+    nulls = spark.createDataFrame([(1, None), (2, None)], "id int, v double")
+    assert sorted(r.id for r in group_leaders(nulls, [], "v").collect()) == [1, 2]
+    empty = spark.createDataFrame([], "id int, v double")
+    assert group_leaders(empty, [], "v").count() == 0
