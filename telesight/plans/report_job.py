@@ -6,7 +6,7 @@ Steps:
    land them once as Parquet in the shared checkpoint folder, so every later
    step reads only the columns it needs and a lost executor recomputes from
    the landed files rather than from the CSV text.
-2. Evaluate the data-quality assertions in one Spark job: one aggregate per
+2. Evaluate the data-quality assertions with one action: one aggregate per
    table plus one anti-join. Each failure is logged as a warning; in halt
    mode the failure with the lowest seq raises ``DataQualityError`` before
    any report is written, so earlier outputs stay untouched. In warn mode

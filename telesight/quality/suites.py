@@ -90,7 +90,7 @@ def suite_findings(
 
 
 def enforce(result: Findings, halt_on_failure: bool = False, logger: logging.Logger = log) -> list[Row]:
-    """Evaluate the findings in one job, warn about each failure in seq order.
+    """Evaluate the findings with one action, warn about each failure in seq order.
 
     In halt mode, raise ``DataQualityError`` for the failure with the lowest
     seq after every warning has been logged. Returns the findings rows, one
