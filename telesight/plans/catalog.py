@@ -440,6 +440,11 @@ def orphan_sales_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return reports.orphan_sales_by_country(read_table(spark, folder, "telesales"), read_table(spark, folder, "staff_calls"))
 
 
+def employee_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per staff row: calls, success rate, sales amount and what the employee sold."""
+    return reports.employee_scorecard(_staff(spark, folder), read_table(spark, folder, "telesales"))
+
+
 def address_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per profile: postcode, street part and whether the address layout is valid."""
     return reports.address_audit(read_table(spark, folder, "staff_profile"))

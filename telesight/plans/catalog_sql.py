@@ -394,6 +394,15 @@ SELECT country, CAST(count(*) AS BIGINT) AS orphan_rows, CAST(sum(quantity) AS B
 {_ORPHANS} GROUP BY country
 """
 
+EMPLOYEE_SCORECARD_SQL = f"""
+SELECT s.id, s.name, s.area, s.calls_made, s.calls_successful, {_rate('s.calls_successful', 's.calls_made')} AS success_rate,
+       s.sales_amount, CAST(t.units_sold AS BIGINT) AS units_sold, CAST(coalesce(t.sale_rows, 0) AS BIGINT) AS sale_rows,
+       CAST(coalesce(t.countries, 0) AS BIGINT) AS countries
+FROM ({_STAFF}) s
+LEFT JOIN (SELECT caller_id, sum(quantity) AS units_sold, count(*) AS sale_rows, count(DISTINCT country) AS countries
+           FROM telesales WHERE caller_id IS NOT NULL GROUP BY caller_id) t ON s.id = t.caller_id
+"""
+
 ADDRESS_AUDIT_SQL = f"""
 SELECT id, address, regexp_extract(address, '({POSTCODE})', 1) AS zip_code, {_street('address')} AS street_address,
        regexp_matches(address, '{ADDRESS_FORMAT}') AS format_ok
@@ -454,5 +463,6 @@ CATALOG_SQL = {
     "country_leaders_by_employee": COUNTRY_LEADERS_BY_EMPLOYEE_SQL,
     "caller_sales_totals": CALLER_SALES_TOTALS_SQL,
     "orphan_sales_by_country": ORPHAN_SALES_BY_COUNTRY_SQL,
+    "employee_scorecard": EMPLOYEE_SCORECARD_SQL,
     "address_audit": ADDRESS_AUDIT_SQL,
 }

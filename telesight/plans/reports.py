@@ -236,6 +236,32 @@ def orphan_sales_by_country(sales: DataFrame, staff_calls: DataFrame) -> DataFra
     )
 
 
+def employee_scorecard(staff: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per staff row: calls, success rate, sales amount, units sold, sale rows and countries served.
+
+    Sales are summed per caller before the join (one row per caller), and
+    employees without sales keep their row with zero sale rows.
+    """
+    per_caller = sales.where(F.col("caller_id").isNotNull()).groupBy("caller_id").agg(
+        F.sum("quantity").alias("units_sold"),
+        F.count(F.lit(1)).alias("sale_rows"),
+        F.count_distinct("country").alias("countries"),
+    )
+    joined = staff.join(per_caller, staff["id"] == per_caller["caller_id"], "left")
+    return joined.select(
+        "id",
+        "name",
+        "area",
+        "calls_made",
+        "calls_successful",
+        safe_ratio("calls_successful", "calls_made").alias("success_rate"),
+        "sales_amount",
+        "units_sold",
+        F.coalesce(F.col("sale_rows"), F.lit(0)).alias("sale_rows"),
+        F.coalesce(F.col("countries"), F.lit(0)).alias("countries"),
+    )
+
+
 def address_audit(staff_profile: DataFrame) -> DataFrame:
     """Per profile row: the parsed postcode and street part, and whether the layout is valid."""
     return staff_profile.select(
