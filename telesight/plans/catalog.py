@@ -22,7 +22,7 @@ from telesight.plans import reports
 from telesight.quality import listings, suites
 from telesight.quality.rules import findings
 from telesight.sources.csv_files import read_single_csv, write_single_csv
-from telesight.sources.deliveries import delivered_files, latest_delivery_rows, malformed_lines
+from telesight.sources.deliveries import deliveries_by_month, delivered_files, latest_delivery_rows, malformed_lines
 from telesight.sources.delivered_lines import parse_delivered
 from telesight.sources.scratch import new_scratch_dir
 from telesight.sources.tables import read_table
@@ -186,6 +186,11 @@ def delivered_files_summary(spark: SparkSession, folder: str) -> DataFrame:
     return delivered_files(read_table(spark, folder, "csv_drops"))
 
 
+def late_deliveries_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dataset and business month: files, late files, redeliveries and malformed lines."""
+    return deliveries_by_month(delivered_files(read_table(spark, folder, "csv_drops")))
+
+
 def malformed_delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every malformed delivered line with each of its problems."""
     return malformed_lines(read_table(spark, folder, "csv_drops"))

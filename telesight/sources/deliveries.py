@@ -65,6 +65,23 @@ def delivered_files(drops: DataFrame) -> DataFrame:
     )
 
 
+def deliveries_by_month(files: DataFrame, late_after_days: int = 1) -> DataFrame:
+    """Per dataset and business month: files, late files, redeliveries, data and malformed lines.
+
+    ``files`` is the output of ``delivered_files``. A file is late when it
+    arrived more than ``late_after_days`` days after its business date; a
+    redelivery is any delivery of a file name after its first.
+    """
+    month = F.date_format("business_date", "yyyy-MM")
+    return files.groupBy("dataset", month.alias("business_month")).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(F.col("delay_days") > F.lit(late_after_days)).alias("late_files"),
+        F.count_if(F.col("delivery_number") > 1).alias("redeliveries"),
+        F.sum("data_lines").alias("data_lines"),
+        F.sum("malformed_lines").alias("malformed_lines"),
+    )
+
+
 def latest_delivery_rows(drops: DataFrame, dataset: str) -> DataFrame:
     """Typed rows of ``dataset`` from the latest delivery of each file name only."""
     files = drops.where(F.col("dataset") == F.lit(dataset)).groupBy("file_name").agg(
