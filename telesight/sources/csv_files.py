@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from telesight.sources.scratch import filesystem, new_scratch_dir
+from telesight.sources.scratch import filesystem, new_scratch_dir, remove_own_scratch
 
 log = logging.getLogger(__name__)
 
@@ -97,22 +97,22 @@ def write_single_csv(
     single = df.repartition(1)
     if order_by:
         single = single.sortWithinPartitions(*order_by)
-    single.write.options(**EXACT_CSV_OPTIONS).mode("errorifexists").csv(staging)
-
-    stage_fs, stage_path = filesystem(staging)
-    parts = [
-        info.path
-        for info in stage_fs.get_file_info(pafs.FileSelector(stage_path))
-        if info.type == pafs.FileType.File and re.match(r"part-.*\.csv$", posixpath.basename(info.path))
-    ]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-
     target = report_file(output_dir)
-    out_fs, out_path = filesystem(target)
-    out_fs.create_dir(posixpath.dirname(out_path), recursive=True)
-    _replace_file(stage_fs, parts[0], out_fs, out_path)
-    stage_fs.delete_dir(stage_path)
+    try:
+        single.write.options(**EXACT_CSV_OPTIONS).mode("errorifexists").csv(staging)
+        stage_fs, stage_path = filesystem(staging)
+        parts = [
+            info.path
+            for info in stage_fs.get_file_info(pafs.FileSelector(stage_path))
+            if info.type == pafs.FileType.File and re.match(r"part-.*\.csv$", posixpath.basename(info.path))
+        ]
+        if len(parts) != 1:
+            raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
+        out_fs, out_path = filesystem(target)
+        out_fs.create_dir(posixpath.dirname(out_path), recursive=True)
+        _replace_file(stage_fs, parts[0], out_fs, out_path)
+    finally:
+        remove_own_scratch(staging)
     log.info("wrote %s", target)
     return target
 

@@ -82,3 +82,24 @@ def test_column_formats_avoid_exponent_notation(spark, tmp_path):
     write_single_csv(df, plain, [F.col("area")])
     with open(os.path.join(plain, "plain.csv"), encoding="utf-8") as f:
         assert f.read().splitlines()[2] == "IT,1.23456789E7"
+
+
+def test_failed_export_leaves_previous_file(spark, tmp_path):
+    target = str(tmp_path / "report")
+    write_single_csv(spark.createDataFrame(PROFILES, STAFF_PROFILE_SCHEMA), target)
+    with open(os.path.join(target, "report.csv"), encoding="utf-8") as f:
+        before = f.read()
+    failing = spark.range(1000).select(
+        F.when(F.col("id") < 990, F.col("id")).otherwise(F.raise_error(F.lit("stopped while writing"))).alias("id")
+    )
+    try:
+        write_single_csv(failing, target)
+    except Exception:
+        pass
+    else:
+        raise AssertionError("the failing export should have raised")
+    assert os.listdir(target) == ["report.csv"]
+    with open(os.path.join(target, "report.csv"), encoding="utf-8") as f:
+        assert f.read() == before
+    scratch = spark.sparkContext.getCheckpointDir().replace("file:", "")
+    assert not [d for d in os.listdir(scratch) if d.startswith("csv-export-")]

@@ -143,3 +143,17 @@ def test_ingest_command_line(spark, tmp_path):
     assert ingest_main(["--drops", watched, "--landing", landing, "--checkpoint", ckpt, "--dataset", "staff_calls"]) == 0
     got = sorted(tuple(r) for r in read_landing(spark, landing).collect())
     assert got == [(7, 2, 1, "IT", 10, 5, False), (7, 3, 2, "HR", 4, 4, False), (7, 4, 3, "Games", None, None, True)]
+
+
+def test_readers_skip_attempts_without_success_marker(spark, tmp_path):
+    from telesight.streaming.publish import completed_epoch_folders, publish_epoch, read_latest
+
+    root = str(tmp_path / "published")
+    publish_epoch(spark.createDataFrame([(1,)], "v int"), root, 0)
+    publish_epoch(spark.createDataFrame([(2,)], "v int"), root, 1)
+    # A half-written attempt of a later epoch, as a crash mid-write leaves it: no success marker.
+    broken = tmp_path / "published" / "epoch=000000000002" / "attempt=unfinished"
+    broken.mkdir(parents=True)
+    (broken / "part-00000.parquet").write_bytes(b"not parquet")
+    assert len(completed_epoch_folders(root)) == 2
+    assert [r.v for r in read_latest(spark, root, "v int").collect()] == [2]
