@@ -25,19 +25,27 @@ from __future__ import annotations
 import argparse
 import logging
 import sys
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial, reduce
 
+from pyarrow import fs as pafs
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from telesight.plans import reports
 from telesight.quality.suites import DEFAULT_EXPECTED_ROWS, DataQualityError, enforce, suite_findings
-from telesight.sources.csv_files import read_csv, report_file, write_single_csv
-from telesight.sources.scratch import new_scratch_dir, remove_own_scratch
+from telesight.sources.csv_files import (
+    latest_csv_version,
+    read_csv,
+    read_csv_version,
+    report_file,
+    write_csv_version,
+    write_single_csv,
+)
+from telesight.sources.scratch import filesystem, new_scratch_dir, remove_own_scratch
 from telesight.sources.tables import SCHEMAS
 
 log = logging.getLogger("telesight.job")
@@ -118,8 +126,14 @@ def run_report_job(
     halt_on_failure: bool = False,
     skip_intermediate: bool = False,
     expected_rows: Sequence[int] = DEFAULT_EXPECTED_ROWS,
+    parallel_reports: Collection[str] = (),
 ) -> JobResult:
-    """Run the whole job and return the findings rows and the written report files."""
+    """Run the whole job and return the findings rows and the written report files.
+
+    Reports named in ``parallel_reports`` (by folder) are written as parallel
+    part files in a new version folder instead of one file, for reports that
+    grow with the data.
+    """
     paths = {
         "staff_calls": staff_calls_path,
         "staff_profile": staff_profile_path,
@@ -128,7 +142,9 @@ def run_report_job(
     landing = new_scratch_dir(spark, "landed")
     try:
         tables = land_tables(spark, paths, landing)
-        return run_checks_and_reports(tables, output_root, halt_on_failure, skip_intermediate, expected_rows)
+        return run_checks_and_reports(
+            tables, output_root, halt_on_failure, skip_intermediate, expected_rows, parallel_reports
+        )
     finally:
         remove_own_scratch(landing)
 
@@ -139,6 +155,7 @@ def run_checks_and_reports(
     halt_on_failure: bool = False,
     skip_intermediate: bool = False,
     expected_rows: Sequence[int] = DEFAULT_EXPECTED_ROWS,
+    parallel_reports: Collection[str] = (),
 ) -> JobResult:
     """The job's checks and exports on tables already at hand, such as Parquet scans.
 
@@ -148,14 +165,19 @@ def run_checks_and_reports(
     checks = suite_findings(tables, intermediate=not skip_intermediate, expected_rows=expected_rows)
     if halt_on_failure:
         findings_rows = enforce(checks, True, log)
-        return JobResult(findings_rows, write_reports(tables, output_root))
+        return JobResult(findings_rows, write_reports(tables, output_root, parallel_reports))
     done = _run_together(
-        {"checks": partial(enforce, checks, False, log), "reports": partial(write_reports, tables, output_root)}
+        {
+            "checks": partial(enforce, checks, False, log),
+            "reports": partial(write_reports, tables, output_root, parallel_reports),
+        }
     )
     return JobResult(done["checks"], done["reports"])
 
 
-def write_reports(tables: Mapping[str, DataFrame], output_root: str) -> dict[str, str]:
+def write_reports(
+    tables: Mapping[str, DataFrame], output_root: str, parallel_reports: Collection[str] = ()
+) -> dict[str, str]:
     """Export the six reports; the staff join is computed once for the four that use it."""
     staff = reports.staff_rows(tables["staff_calls"], tables["staff_profile"])
     staff = staff.persist(StorageLevel.MEMORY_AND_DISK)
@@ -164,7 +186,10 @@ def write_reports(tables: Mapping[str, DataFrame], output_root: str) -> dict[str
         staff.count()
         tasks = {
             spec.folder: partial(
-                write_single_csv, spec.build(inputs), f"{output_root.rstrip('/')}/{spec.folder}", spec.order()
+                write_csv_version if spec.folder in parallel_reports else write_single_csv,
+                spec.build(inputs),
+                f"{output_root.rstrip('/')}/{spec.folder}",
+                spec.order(),
             )
             for spec in REPORTS
         }
@@ -174,13 +199,25 @@ def write_reports(tables: Mapping[str, DataFrame], output_root: str) -> dict[str
 
 
 def report_line_counts(spark: SparkSession, output_root: str) -> DataFrame:
-    """Per report folder: ``report`` (the folder name) and ``rows``, its data lines."""
-    parts = [
-        spark.read.text(report_file(f"{output_root.rstrip('/')}/{spec.folder}")).agg(
-            F.lit(spec.folder).alias("report"), (F.count(F.lit(1)) - 1).cast("long").alias("rows")
-        )
-        for spec in REPORTS
-    ]
+    """Per report folder: ``report`` (the folder name) and ``rows``, its data lines.
+
+    A single report file counts its lines minus the header; a report written
+    in parallel parts counts the rows of its current version.
+    """
+    parts = []
+    for spec in REPORTS:
+        folder = f"{output_root.rstrip('/')}/{spec.folder}"
+        single = report_file(folder)
+        fs, path = filesystem(single)
+        if fs.get_file_info(path).type == pafs.FileType.File:
+            lines = spark.read.text(single).agg((F.count(F.lit(1)) - 1).cast("long").alias("rows"))
+        else:
+            version = latest_csv_version(folder)
+            if version is None:
+                raise FileNotFoundError(f"no report file or completed version in {folder}")
+            schema = spark.read.options(header="true").csv(version).schema
+            lines = read_csv_version(spark, folder, schema).agg(F.count(F.lit(1)).cast("long").alias("rows"))
+        parts.append(lines.select(F.lit(spec.folder).alias("report"), "rows"))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -201,6 +238,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         "--expected-rows", nargs=3, type=int, default=list(DEFAULT_EXPECTED_ROWS), metavar=("CALLS", "PROFILES", "SALES"),
         help="expected row counts of the three datasets",
     )
+    parser.add_argument(
+        "--parallel-report", action="append", default=[], choices=[spec.folder for spec in REPORTS],
+        help="write this report as parallel part files in a new version folder (repeatable)",
+    )
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = SparkSession.builder.appName("telesight-report-job").getOrCreate()
@@ -214,6 +255,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             halt_on_failure=args.halt_on_failure,
             skip_intermediate=args.skip_intermediate,
             expected_rows=args.expected_rows,
+            parallel_reports=args.parallel_report,
         )
     except DataQualityError as error:
         log.error("run stopped: %s", error)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 import posixpath
 import re
+import time
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -120,3 +121,48 @@ def write_single_csv(
 def read_single_csv(spark: SparkSession, output_dir: str, schema: T.StructType) -> DataFrame:
     """Read back the file ``write_single_csv`` wrote, in file order."""
     return read_csv(spark, report_file(output_dir), schema)
+
+
+def write_csv_version(df: DataFrame, output_dir: str, order_by: Sequence[str | Column] = ()) -> str:
+    """Export ``df`` as CSV part files written in parallel, under a new version folder.
+
+    For reports too large for one file. Each call writes
+    ``<dir>/version=<time>-<id>/part-*.csv`` (each part with a header) and
+    removes nothing; the newest version holding Spark's ``_SUCCESS`` marker
+    is current, so a reader never sees a half-written version. With
+    ``order_by`` the rows are range-partitioned and sorted, so the parts in
+    name order hold the rows in that order.
+    """
+    version = f"{output_dir.rstrip('/')}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    out = df.orderBy(*order_by) if order_by else df
+    out.write.options(**EXACT_CSV_OPTIONS).mode("errorifexists").csv(version)
+    log.info("wrote %s", version)
+    return version
+
+
+def latest_csv_version(output_dir: str) -> str | None:
+    """The newest completed version folder written by ``write_csv_version``, if any."""
+    fs, path = filesystem(output_dir)
+    if fs.get_file_info(path).type == pafs.FileType.NotFound:
+        return None
+    prefix = output_dir[: len(output_dir) - len(path)] if output_dir.endswith(path) else ""
+    versions = sorted(
+        (
+            info.path
+            for info in fs.get_file_info(pafs.FileSelector(path))
+            if info.type == pafs.FileType.Directory and posixpath.basename(info.path).startswith("version=")
+        ),
+        reverse=True,
+    )
+    for version in versions:
+        if fs.get_file_info(posixpath.join(version, "_SUCCESS")).type == pafs.FileType.File:
+            return prefix + version
+    return None
+
+
+def read_csv_version(spark: SparkSession, output_dir: str, schema: T.StructType) -> DataFrame:
+    """The current version written by ``write_csv_version``, with its declared schema."""
+    version = latest_csv_version(output_dir)
+    if version is None:
+        return spark.createDataFrame([], schema)
+    return read_csv(spark, version, schema)

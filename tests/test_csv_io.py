@@ -6,7 +6,15 @@ import os
 
 from pyspark.sql import functions as F
 
-from telesight.sources.csv_files import read_csv, read_csv_inferred, read_single_csv, write_single_csv
+from telesight.sources.csv_files import (
+    latest_csv_version,
+    read_csv,
+    read_csv_inferred,
+    read_csv_version,
+    read_single_csv,
+    write_csv_version,
+    write_single_csv,
+)
 from telesight.sources.tables import STAFF_PROFILE_SCHEMA
 
 # Invented profiles with commas, quotes, padding, tabs and NULLs.
@@ -103,3 +111,37 @@ def test_failed_export_leaves_previous_file(spark, tmp_path):
         assert f.read() == before
     scratch = spark.sparkContext.getCheckpointDir().replace("file:", "")
     assert not [d for d in os.listdir(scratch) if d.startswith("csv-export-")]
+
+
+def test_parallel_versions_keep_order_and_switch_when_complete(spark, tmp_path):
+    # Small data would be merged into one part; keep the partitions apart to see several parts.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        _check_parallel_versions(spark, tmp_path)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def _check_parallel_versions(spark, tmp_path):
+    df = spark.range(0, 3000, numPartitions=6).select(
+        (F.col("id") * 7 % 3000).alias("id"), F.lit("n").alias("name"), F.lit(None).cast("string").alias("address"),
+        F.lit(1.0).alias("sales_amount"),
+    )
+    target = str(tmp_path / "big")
+    first = write_csv_version(df, target, [F.col("id").asc()])
+    parts = sorted(f for f in os.listdir(first) if f.startswith("part-"))
+    assert len(parts) > 1
+    ids = []
+    for part in parts:
+        with open(os.path.join(first, part), encoding="utf-8") as f:
+            lines = f.read().splitlines()
+        assert lines[0] == "id,name,address,sales_amount"
+        ids += [int(line.split(",")[0]) for line in lines[1:]]
+    assert ids == list(range(3000))
+    second = write_csv_version(df.where(F.col("id") < 10), target)
+    assert latest_csv_version(target).endswith(os.path.basename(second))
+    assert read_csv_version(spark, target, STAFF_PROFILE_SCHEMA).count() == 10
+    # An unfinished later version, as a stopped run leaves it, is not current.
+    (tmp_path / "big" / "version=99999999999999999999-unfinished").mkdir()
+    assert latest_csv_version(target).endswith(os.path.basename(second))
+    assert os.path.isdir(first)

@@ -121,3 +121,14 @@ def test_checks_and_reports_on_dataframes(spark, tmp_path):
     result = run_checks_and_reports(tables, out, halt_on_failure=True, expected_rows=(5, 5, 6))
     assert len(result.findings) == 17
     assert {r.report: r.rows for r in report_line_counts(spark, out).collect()} == EXPECTED_LINES
+
+
+def test_a_large_report_can_be_written_in_parallel_parts(spark, tmp_path):
+    paths = write_inputs(spark, str(tmp_path / "in"))
+    out = str(tmp_path / "out")
+    run_report_job(spark, *paths, out, parallel_reports=["marketing_address_info"])
+    folder = os.path.join(out, "marketing_address_info")
+    assert [f for f in os.listdir(folder) if f.startswith("version=")] and not os.path.exists(
+        os.path.join(folder, "marketing_address_info.csv")
+    )
+    assert {r.report: r.rows for r in report_line_counts(spark, out).collect()} == EXPECTED_LINES
