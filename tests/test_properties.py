@@ -57,3 +57,50 @@ def test_percent_text_agrees_with_exact_decimal_rounding(spark, pairs):
     df = spark.createDataFrame(pairs, "n int, d int")
     got = [r.t for r in df.select(percent_text(safe_ratio("n", "d")).alias("t")).collect()]
     assert got == [python_percent(n, d) for n, d in pairs]
+
+
+def _csv_field(draw_text: str, quoted: bool) -> str:
+    return '"' + draw_text.replace('"', '""') + '"' if quoted else draw_text
+
+
+plain_text = st.text(alphabet="abcXYZ019 -.", max_size=8)
+quoted_text = st.text(alphabet='abc019 ,"', max_size=8)
+number_text = st.one_of(
+    st.integers(-(2**40), 2**40).map(str),
+    st.sampled_from(["", " 12 ", "n/a", "1.5", "-0", "99999999999999999999", "3e2", "twelve"]),
+)
+
+
+@st.composite
+def delivered_line(draw):
+    fields = []
+    for kind in ("number", "text", "text", "number"):
+        if kind == "number":
+            fields.append(draw(number_text))
+        elif draw(st.booleans()):
+            fields.append(_csv_field(draw(quoted_text), True))
+        else:
+            fields.append(draw(plain_text))
+    width = draw(st.integers(1, 6))
+    fields = (fields + ["extra", "more"])[:width]
+    line = ",".join(fields)
+    if draw(st.booleans()):
+        line += "\r"
+    return line
+
+
+@slow
+@given(st.lists(delivered_line(), min_size=1, max_size=150))
+def test_delivered_line_parser_agrees_with_python(spark, lines):
+    from datetime import datetime
+
+    from telesight.functions.csv_line import LAYOUTS
+    from telesight.sources.delivered_lines import parse_delivered
+    from telesight.sources.tables import CSV_DROPS_SCHEMA
+    from test_delivered_lines import parse_line
+
+    at = datetime(2026, 1, 2)
+    rows = [(1, "staff_profile", "staff_profile_20260101_1.csv", at, i + 2, line) for i, line in enumerate(lines)]
+    got = parse_delivered(spark.createDataFrame(rows, CSV_DROPS_SCHEMA), "staff_profile").collect()
+    want = [parse_line(1, i + 2, line, LAYOUTS["staff_profile"]) for i, line in enumerate(lines) if line != ""]
+    assert sorted(tuple(r) for r in got) == sorted(want, key=lambda r: r[1])
