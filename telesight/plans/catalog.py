@@ -20,7 +20,7 @@ from telesight.functions.ratios import percent_text, safe_ratio
 from telesight.operators import aggregates, joins, ranking, rows, sketches
 from telesight.plans import reports
 from telesight.quality import listings, suites
-from telesight.quality.rules import findings
+from telesight.quality.rules import findings, foreign_key
 from telesight.sources.csv_files import read_single_csv, write_single_csv
 from telesight.sources.deliveries import deliveries_by_month, delivered_files, latest_delivery_rows, malformed_lines
 from telesight.sources.delivered_lines import parse_delivered
@@ -101,7 +101,8 @@ def check_non_negative(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
     """Sale rows whose caller is NULL or not an id of the call table."""
-    result = findings(_tables(spark, folder), suites.intermediate_rules()[:1]).table
+    rule = foreign_key(15, "telesales", "caller_id", "staff_calls")
+    result = findings(_tables(spark, folder), [rule]).table
     return result.select(F.col("observed").alias("orphan_rows"), "passed")
 
 
