@@ -39,11 +39,6 @@ def repeated_keys(df: DataFrame, key: str = "id") -> DataFrame:
     )
 
 
-def rows_with_repeated_key(df: DataFrame, key: str = "id") -> DataFrame:
-    """Every row whose non-NULL key occurs in more than one row."""
-    return df.join(repeated_keys(df, key).select(key), on=key, how="left_semi")
-
-
 def _flag_repeated(df: DataFrame, key: str = "id") -> DataFrame:
     flags = repeated_keys(df, key).select(key, F.lit(True).alias("_repeated"))
     return df.join(flags, on=key, how="left")
