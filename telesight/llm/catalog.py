@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telesight.llm import exact_dedup, license_scan, minhash_dedup, quality_rules, sequence_packing, token_counts
+from telesight.llm import exact_dedup, license_scan, line_dedup, minhash_dedup, quality_rules, sequence_packing, source_mixing, token_counts
 from telesight.llm.tables import read_table
 from telesight.sources.scratch import new_scratch_dir
 
@@ -58,3 +58,21 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80% of their word pairs, of which the smallest doc_id stays."""
     groups = minhash_dedup.near_duplicates(read_table(spark, folder, "documents"), words=2, percent=80)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's lines and which of them repeat a line that stays elsewhere."""
+    documents = read_table(spark, folder, "documents")
+    lines = documents.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
+    return (
+        lines.join(line_dedup.removals(documents), "doc_id", "left")
+        .withColumn("n_removed", F.coalesce("n_removed", F.lit(0)))
+        .withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>")))
+    )
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the mix takes of every document."""
+    documents, spans = source_mixing.mix_sources(read_table(spark, folder, "documents"))
+    taken = spans.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+    return documents.join(taken, "doc_id", "left").fillna(0, ["taken"])

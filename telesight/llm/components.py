@@ -35,7 +35,7 @@ def components(edges: DataFrame) -> DataFrame:
     edges = settled(
         edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links"
     )
-    state = lambda df: df.agg(F.count("*"), F.sum("b"), F.bit_xor(F.xxhash64("a", "b"))).first()
+    state = lambda df: df.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first()
     before = None
     while (now := state(edges)) != before:
         before = now

@@ -152,3 +152,12 @@ def assess(documents: DataFrame, rules: tuple[Rule, ...] = RULES, all_counts: bo
             df = count(df, F.lit(True))
     df = _cascade(df, ordered, set(COUNTS) if all_counts else set())
     return df.select(*(F.col("_row")[c].alias(c) for c in own), F.col("_row._given").alias("text"), *wanted, "kept")
+
+
+def good_documents(documents: DataFrame) -> DataFrame:
+    """The documents that no rule rejects, with their columns as they were."""
+    columns = documents.columns
+    judged = assess(documents.select("text", F.struct(*columns).alias("_document")), all_counts=False)
+    # An exploded array keeps Spark from moving the filter below the counts.
+    kept = F.explode(F.when(F.col("kept"), F.array("_document")).otherwise(F.slice(F.array("_document"), 1, 0)))
+    return judged.select(kept.alias("_document")).select("_document.*")
