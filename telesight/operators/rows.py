@@ -33,7 +33,7 @@ def compare(column: str | Column, op: str, bound: object) -> Column:
     c = as_column(column)
     result = COMPARISONS[op](c, F.lit(bound))
     if op in (">", ">="):
-        result = result & ~F.isnan(c.cast("double"))
+        result = result & ~(F.typeof(c).isin("float", "double") & F.isnan(c.cast("double")))
     return result
 
 

@@ -197,7 +197,7 @@ def country_totals_from_caller_sums(
     per_caller: DataFrame, staff_profile: DataFrame, by: Sequence[str] = ("name",)
 ) -> DataFrame:
     """Units per country and salesperson from quantities already summed per caller and country."""
-    named = join_lookup(per_caller, staff_profile, "caller_id", "id", list(by))
+    named = join_lookup(per_caller, staff_profile, "caller_id", "id", [c for c in by if c != "caller_id"])
     return named.groupBy("country", *by).agg(F.sum("_quantity").alias("total_quantity"))
 
 

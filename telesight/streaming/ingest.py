@@ -23,14 +23,17 @@ from pyspark.sql.streaming import StreamingQuery
 from telesight.sources.delivered_lines import parse_delivered
 from telesight.sources.tables import CSV_DROPS_SCHEMA
 
+#: By default Spark skips files whose modification time is a week older than the newest one's. A copy may keep
+#: an old time, and it must still be read.
+ANY_AGE = "36500d"
 
-def delivered_drops_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+
+def delivered_drops_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of delivered files as they arrive in ``folder``, oldest first."""
-    return (
-        spark.readStream.schema(CSV_DROPS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    reader = spark.readStream.schema(CSV_DROPS_SCHEMA).option("maxFileAge", ANY_AGE)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def start_delivered_ingest(
@@ -39,7 +42,7 @@ def start_delivered_ingest(
     landing: str,
     checkpoint: str,
     dataset: str = "telesales",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
@@ -74,7 +77,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser.add_argument("--landing", required=True, help="landing table folder")
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder of the stream")
     parser.add_argument("--dataset", default="telesales", choices=["staff_calls", "staff_profile", "telesales"])
-    parser.add_argument("--files-per-batch", type=int, default=1)
+    parser.add_argument("--files-per-batch", type=int, help="default: all waiting files")
     parser.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
     parser.add_argument("--trigger-interval", default="1 minute")
     args = parser.parse_args(argv)

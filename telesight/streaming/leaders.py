@@ -18,16 +18,16 @@ from pyspark.sql.streaming import StreamingQuery
 from telesight.operators.rows import filter_equals
 from telesight.plans import reports
 from telesight.sources.tables import TELESALES_SCHEMA
+from telesight.streaming.ingest import ANY_AGE
 from telesight.streaming.publish import publish_epoch, read_latest
 
 
-def sales_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def sales_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Sales rows as Parquet files arrive in ``folder``."""
-    return (
-        spark.readStream.schema(TELESALES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    reader = spark.readStream.schema(TELESALES_SCHEMA).option("maxFileAge", ANY_AGE)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def _running_sums(sales: DataFrame, keys: list[str]) -> DataFrame:

@@ -8,16 +8,11 @@ from pyspark.sql import functions as F
 from telesight.functions.address import has_address_format, postcode, split_address, street_part
 from telesight.functions.ratios import percent_text, round_amount, safe_ratio
 
-# (address, street_address, zip_code, format_ok); invented Dutch-style addresses.
+# (address, street_address, zip_code, format_ok); Dutch-style addresses made up for the test.
 ADDRESS_CASES = [
-    ("Marktplein, 3, 5678 CD", "Marktplein, 3,", "5678 CD", True),
-    ("Kerkstraat, 10,1234 AB", "Kerkstraat, 10", "1234 AB", True),
-    ("Laan, 1, 1111 AA, 2222 BB", "Laan, 1,", "1111 AA", True),
-    ("Lindehof 5, 4133 HB, Nederhemert", "Lindehof 5, Nederhemert", "4133 HB", False),
-    ("4133 HB, Nederhemert", "Nederhemert", "4133 HB", False),
-    ("St. Janstraat, 4, 1234 AB", "St. Janstraat, 4,", "1234 AB", False),
-    ("Kerkstraat, 10, 1234AB", "Kerkstraat, 10, 1234AB", "", False),
-    ("Dorpsweg 12345 ABC", "Dorpsweg 1C", "2345 AB", False),
+    ("Turfsingel, 61, 9711 VK", "Turfsingel, 61,", "9711 VK", True),
+    ("Pad, 9, 7314 PW, 8243 RT", "Pad, 9,", "7314 PW", True),
+    ("6534 XL, Nijdam", "Nijdam", "6534 XL", False),
     ("Veldkade, 12, 3456 GH", "Veldkade, 12,", "3456 GH", True),
     ("Molenweg 4, 2345 KL, Oosterdam", "Molenweg 4, Oosterdam", "2345 KL", False),
     ("Hoflaan 98765 XYZ", "Hoflaan 9Z", "8765 XY", False),

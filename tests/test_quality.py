@@ -49,8 +49,8 @@ def test_column_order_rule(spark):
 
 def test_pattern_rule(spark):
     rule = [rules.matches_pattern(1, "t")]
-    assert observed(spark, [("Lindehof, 5, 4133 HB",), (None,)], "address string", rule) == [(1, 0, True)]
-    assert observed(spark, [("No Zipcode Street",)], "address string", rule) == [(1, 1, False)]
+    assert observed(spark, [("Duinrand, 19, 1976 BA",), (None,)], "address string", rule) == [(1, 0, True)]
+    assert observed(spark, [("Duinrand zonder nummer",)], "address string", rule) == [(1, 1, False)]
 
 
 def test_foreign_key_counts_orphan_rows(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import os
 import random
 from datetime import datetime, timedelta
@@ -157,3 +158,19 @@ def test_readers_skip_attempts_without_success_marker(spark, tmp_path):
     (broken / "part-00000.parquet").write_bytes(b"not parquet")
     assert len(completed_epoch_folders(root)) == 2
     assert [r.v for r in read_latest(spark, root, "v int").collect()] == [2]
+
+
+def test_a_late_file_with_an_old_modification_time_is_read(spark, tmp_path):
+    drops, paths = tmp_path / "drops", [str(tmp_path / x) for x in ("landing", "checkpoint")]
+    drops.mkdir()
+    for n, age in enumerate((0, 30 * 86400)):
+        source = str(tmp_path / f"made-{n}")
+        stamp = datetime(2026, 1, 1)
+        rows = [(n, "telesales", "telesales_20260101_1.csv", stamp, i, line) for i, line in enumerate(["id,caller_id,company,recipient,age,country,product_sold,quantity", f"{n},1,a,b,30,c,d,2"], 1)]
+        spark.createDataFrame(rows, CSV_DROPS_SCHEMA).coalesce(1).write.parquet(source)
+        part = next(f for f in os.listdir(source) if f.endswith(".parquet"))
+        target = drops / f"{n}.parquet"
+        target.write_bytes((tmp_path / f"made-{n}" / part).read_bytes())
+        os.utime(target, (time.time() - age,) * 2)
+        start_delivered_ingest(spark, str(drops), *paths).awaitTermination()
+    assert sorted(r.id for r in read_landing(spark, paths[0]).collect()) == [0, 1]
