@@ -31,16 +31,16 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyarrow import fs as pafs
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from telesight.plans import reports
 from telesight.quality.suites import DEFAULT_EXPECTED_ROWS, DataQualityError, enforce, suite_findings
 from telesight.sources.csv_files import (
+    count_csv_rows,
     latest_csv_version,
     read_csv,
-    read_csv_version,
     report_file,
     write_csv_version,
     write_single_csv,
@@ -98,18 +98,22 @@ def _run_together(tasks: Mapping[str, Callable[[], object]]) -> dict[str, object
     Each action ends in its own small or single-task stage; submitting them
     together lets the cluster work on all of them instead of idling.
     """
+    # The jobs keep the caller's job tags, so cancelling a tag stops them all.
+    session = SparkSession.active()
     with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
-        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        futures = {name: pool.submit(inheritable_thread_target(session)(task)) for name, task in tasks.items()}
         return {name: future.result() for name, future in futures.items()}
 
 
-def land_tables(spark: SparkSession, paths: Mapping[str, str], folder: str) -> dict[str, DataFrame]:
+def land_tables(
+    spark: SparkSession, paths: Mapping[str, str], folder: str, multi_line: bool = False
+) -> dict[str, DataFrame]:
     """Parse each CSV once with its declared schema and keep it as Parquet under ``folder``."""
 
     def land(name: str, path: str) -> Callable[[], DataFrame]:
         def task() -> DataFrame:
             target = f"{folder}/{name}"
-            read_csv(spark, path, SCHEMAS[name]).write.mode("errorifexists").parquet(target)
+            read_csv(spark, path, SCHEMAS[name], multi_line).write.mode("errorifexists").parquet(target)
             return spark.read.parquet(target)
 
         return task
@@ -127,12 +131,14 @@ def run_report_job(
     skip_intermediate: bool = False,
     expected_rows: Sequence[int] = DEFAULT_EXPECTED_ROWS,
     parallel_reports: Collection[str] = (),
+    multi_line: bool = False,
 ) -> JobResult:
     """Run the whole job and return the findings rows and the written report files.
 
     Reports named in ``parallel_reports`` (by folder) are written as parallel
     part files in a new version folder instead of one file, for reports that
-    grow with the data.
+    grow with the data. ``multi_line`` allows line breaks inside quoted values;
+    each input file is then parsed by one task.
     """
     paths = {
         "staff_calls": staff_calls_path,
@@ -141,7 +147,7 @@ def run_report_job(
     }
     landing = new_scratch_dir(spark, "landed")
     try:
-        tables = land_tables(spark, paths, landing)
+        tables = land_tables(spark, paths, landing, multi_line)
         return run_checks_and_reports(
             tables, output_root, halt_on_failure, skip_intermediate, expected_rows, parallel_reports
         )
@@ -199,10 +205,9 @@ def write_reports(
 
 
 def report_line_counts(spark: SparkSession, output_root: str) -> DataFrame:
-    """Per report folder: ``report`` (the folder name) and ``rows``, its data lines.
+    """Per report folder: ``report`` (the folder name) and ``rows``, the records of its file.
 
-    A single report file counts its lines minus the header; a report written
-    in parallel parts counts the rows of its current version.
+    For a report written in parallel parts, those of its current version.
     """
     parts = []
     for spec in REPORTS:
@@ -210,14 +215,12 @@ def report_line_counts(spark: SparkSession, output_root: str) -> DataFrame:
         single = report_file(folder)
         fs, path = filesystem(single)
         if fs.get_file_info(path).type == pafs.FileType.File:
-            lines = spark.read.text(single).agg((F.count(F.lit(1)) - 1).cast("long").alias("rows"))
+            written = single
         else:
-            version = latest_csv_version(folder)
-            if version is None:
+            written = latest_csv_version(folder)
+            if written is None:
                 raise FileNotFoundError(f"no report file or completed version in {folder}")
-            schema = spark.read.options(header="true").csv(version).schema
-            lines = read_csv_version(spark, folder, schema).agg(F.count(F.lit(1)).cast("long").alias("rows"))
-        parts.append(lines.select(F.lit(spec.folder).alias("report"), "rows"))
+        parts.append(count_csv_rows(spark, written).select(F.lit(spec.folder).alias("report"), "rows"))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -242,6 +245,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         "--parallel-report", action="append", default=[], choices=[spec.folder for spec in REPORTS],
         help="write this report as parallel part files in a new version folder (repeatable)",
     )
+    parser.add_argument("--multi-line", action="store_true", help="quoted values may hold line breaks; one task per file")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = SparkSession.builder.appName("telesight-report-job").getOrCreate()
@@ -256,6 +260,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             skip_intermediate=args.skip_intermediate,
             expected_rows=args.expected_rows,
             parallel_reports=args.parallel_report,
+            multi_line=args.multi_line,
         )
     except DataQualityError as error:
         log.error("run stopped: %s", error)

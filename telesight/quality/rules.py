@@ -3,10 +3,9 @@
 A rule states what to count and what count is expected. ``findings``
 compiles all rules about one table into a single aggregate, so each table is
 scanned once however many rules it has. A foreign-key rule counts child rows
-per key and anti-joins them with the distinct parent keys; Spark is free to
-run that anti-join before the per-key count, which with a broadcast parent
-key set filters the child in its scan tasks, and otherwise shuffles the key
-column with adaptive skew splitting. The result is a small table, one row
+per key and anti-joins them with the distinct parent keys. The counts are
+summed partially before any shuffle, so a key that many rows share costs one
+row per scan task. The result is a small table, one row
 per rule:
 
 ``seq int, dataset string, rule string, column_name string,

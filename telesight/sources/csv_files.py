@@ -27,7 +27,8 @@ from telesight.sources.scratch import filesystem, new_scratch_dir, remove_own_sc
 log = logging.getLogger(__name__)
 
 # Options that keep every value exact: quotes are doubled rather than
-# backslash-escaped, surrounding white space is kept, NULL is an empty field.
+# backslash-escaped, surrounding white space is kept, NULL is an empty field
+# and an empty text a pair of quotes.
 EXACT_CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -37,6 +38,11 @@ EXACT_CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Spark's reader takes a quoted empty text for NULL if NULL is declared as an
+# empty text. An unquoted empty field is NULL whatever is declared, so a text
+# that no file holds is.
+EXACT_READ_OPTIONS = {**EXACT_CSV_OPTIONS, "nullValue": "\0NULL\0"}
+
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """CSV files with a header and column types inferred from the data.
@@ -47,9 +53,20 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, inferSchema=True)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """CSV files with a header, read with a declared schema and no inference pass."""
-    return spark.read.schema(schema).options(**EXACT_CSV_OPTIONS).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, multi_line: bool = False) -> DataFrame:
+    """CSV files with a header, read with a declared schema and no inference pass.
+
+    An empty field is NULL and a pair of quotes an empty text. Set
+    ``multi_line`` if quoted values may hold line breaks. Each file is then
+    read by one task, so large inputs should arrive as many files.
+    """
+    return spark.read.schema(schema).options(**EXACT_READ_OPTIONS, multiLine=multi_line).csv(path)
+
+
+def count_csv_rows(spark: SparkSession, path: str) -> DataFrame:
+    """``rows``: the records of CSV files with a header; a line break inside quotes starts no new one."""
+    records = spark.read.options(**EXACT_READ_OPTIONS, multiLine=True).csv(path)
+    return records.agg(F.count(F.lit(1)).cast("long").alias("rows"))
 
 
 def report_file(output_dir: str) -> str:
@@ -120,7 +137,7 @@ def write_single_csv(
 
 def read_single_csv(spark: SparkSession, output_dir: str, schema: T.StructType) -> DataFrame:
     """Read back the file ``write_single_csv`` wrote, in file order."""
-    return read_csv(spark, report_file(output_dir), schema)
+    return read_csv(spark, report_file(output_dir), schema, multi_line=True)
 
 
 def write_csv_version(df: DataFrame, output_dir: str, order_by: Sequence[str | Column] = ()) -> str:
@@ -165,4 +182,4 @@ def read_csv_version(spark: SparkSession, output_dir: str, schema: T.StructType)
     version = latest_csv_version(output_dir)
     if version is None:
         return spark.createDataFrame([], schema)
-    return read_csv(spark, version, schema)
+    return read_csv(spark, version, schema, multi_line=True)

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from telesight.sources.csv_files import (
+    count_csv_rows,
     latest_csv_version,
     read_csv,
     read_csv_inferred,
@@ -36,6 +37,16 @@ def test_round_trip_keeps_values_and_order(spark, tmp_path):
     assert [tuple(r) for r in back] == sorted(PROFILES, key=lambda r: (r[0] is not None, r[0] or 0))
 
 
+def test_empty_texts_nulls_and_line_breaks_stay_apart(spark, tmp_path):
+    rows = [(1, "", None, 1.0), (2, None, "", None), (3, "two\nlines", 'a "b"\r\nc', 0.5), (4, '""', "\n", 2.0), (None, "", "", None)]
+    df = spark.createDataFrame(rows, STAFF_PROFILE_SCHEMA)
+    target = str(tmp_path / "odd")
+    path = write_single_csv(df, target)
+    key = lambda r: (r[0] is None, r[0] or 0)
+    assert sorted((tuple(r) for r in read_single_csv(spark, target, STAFF_PROFILE_SCHEMA).collect()), key=key) == rows
+    assert count_csv_rows(spark, path).first().rows == len(rows)
+
+
 def test_header_and_quoting(spark, tmp_path):
     df = spark.createDataFrame(PROFILES[:1], STAFF_PROFILE_SCHEMA)
     target = str(tmp_path / "one")
