@@ -72,19 +72,21 @@ def ranked_paths(messages: DataFrame, branches: int) -> DataFrame:
         nodes.join(known, ["conv_id", "parent"], "left").select("conv_id", "node", "up", F.col("score").alias("total"), F.lit(1).alias("depth")),
         "ancestors",
     )
-    jumps, most_rounds = [jump], nodes.count().bit_length() + 1  # more are needed only by circles, which have no root
-    while len(jumps) < most_rounds and not jump.where("up IS NOT NULL").isEmpty():
-        above = jump.select("conv_id", F.col("node").alias("up"), F.col("up").alias("up_2"), F.col("total").alias("total_2"), F.col("depth").alias("depth_2"))
-        jump = settled(
-            jump.join(above, ["conv_id", "up"], "left").select(
+    # Messages that have met their root are set aside, so a round costs what the longer paths need.
+    rooted, open_jumps = jump.where("up IS NULL"), []
+    jump, most_rounds = jump.where("up IS NOT NULL"), nodes.count().bit_length()  # only circles, which have no root, need more
+    while len(open_jumps) < most_rounds and not jump.isEmpty():
+        open_jumps.append(jump)
+        above = rooted.unionByName(jump).select("conv_id", F.col("node").alias("up"), F.col("up").alias("up_2"), F.col("total").alias("total_2"), F.col("depth").alias("depth_2"))
+        further = settled(
+            jump.join(above, ["conv_id", "up"]).select(
                 "conv_id", "node", F.col("up_2").alias("up"),
-                (F.col("total") + F.coalesce("total_2", F.lit(0.0))).alias("total"),
-                (F.col("depth") + F.coalesce("depth_2", F.lit(0))).alias("depth"),
+                (F.col("total") + F.col("total_2")).alias("total"),
+                (F.col("depth") + F.col("depth_2")).alias("depth"),
             ),
             "ancestors",
         )
-        jumps.append(jump)
-    rooted = jump.where("up IS NULL")
+        rooted, jump = rooted.unionByName(further.where("up IS NULL")), further.where("up IS NOT NULL")
     leaves = rooted.join(nodes.select("conv_id", F.col("parent").alias("node")), ["conv_id", "node"], "left_anti")
     best = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("depth"), "node")
     path = (
@@ -93,8 +95,8 @@ def ranked_paths(messages: DataFrame, branches: int) -> DataFrame:
         .where(F.col("branch") <= branches)
         .select("conv_id", "branch", "score", "node")
     )
-    for known_jump in jumps[:-1]:  # each round adds the ancestors twice as far away
-        further = path.join(known_jump.where("up IS NOT NULL").select("conv_id", "node", "up"), ["conv_id", "node"])
+    for known_jump in open_jumps:  # each round adds the ancestors twice as far away
+        further = path.join(known_jump.select("conv_id", "node", "up"), ["conv_id", "node"])
         path = settled(path.unionByName(further.select("conv_id", "branch", "score", F.col("up").alias("node"))), "paths")
     return path.join(rooted.select("conv_id", "node", "depth"), ["conv_id", "node"])
 
