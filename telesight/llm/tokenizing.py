@@ -90,7 +90,7 @@ class WordEncoder:
         tail = word[len(stem) :]
         if tail and tail not in self.tails:
             self.tails[tail] = self._whole(tail)
-        if tail and space and stem in self.words:
+        if tail and space and stem[-1:].isalnum() and stem in self.words:  # other marks would join the tail's run
             return self.words[stem] + self.tails[tail]
         spelled = self._spelled(stem)
         if spelled is None:
