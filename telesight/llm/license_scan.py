@@ -1,19 +1,22 @@
-"""Find licence texts in documents, also altered ones, by voting along diagonals.
-
-Word k-grams of the documents are joined with those of the licence templates.
-A copy of a template puts its hits on one diagonal (place in the document
-minus place in the template); an inserted or missing word moves the rest to a
-neighbouring diagonal. Neighbouring diagonals are merged, and a span counts
-if enough of the template lies in it.
+"""Find licence texts in documents, also altered ones, along diagonals.
+
+A copy of a template puts its words on one diagonal (place in the document
+minus place in the template). Phrases must stand whole on one: their word
+pairs are joined with those of the documents. In an altered notice, an
+inserted or missing word moves the rest to a neighbouring diagonal. Its words
+are followed in order across neighbouring diagonals, and the span counts if
+it holds enough of them and those that name the licence.
 """
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telesight.llm.tables import settled
@@ -21,41 +24,84 @@ from telesight.llm.tables import settled
 #: Phrases that must stand word for word, and their labels.
 PHRASES = (("cc by", "cc-by"), ("general public license", "gpl"), ("all rights reserved", "reserved"))
 
-#: Licence wording that may be altered, and its label.
+#: Licence wording that may be altered, its label, and the words that no copy may lack, as they tell it from other licences.
 NOTICES = (
-    ("licensed under the apache license version 2 0", "apache-2.0"),
-    ("released under the mit license", "mit"),
-    ("permission is hereby granted free of charge to any person obtaining a copy of this software", "mit"),
-    ("redistribution and use in source and binary forms with or without modification are permitted", "bsd"),
-    ("this program is free software you can redistribute it and or modify it under the terms of the gnu", "gpl"),
-    ("this source code form is subject to the terms of the mozilla public license", "mpl"),
-    ("licensed under a creative commons attribution", "cc"),
+    ("licensed under the apache license version 2 0", "apache-2.0", "apache 2"),
+    ("released under the mit license", "mit", "mit"),
+    ("permission is hereby granted free of charge to any person obtaining a copy of this software", "mit", ""),
+    ("redistribution and use in source and binary forms with or without modification are permitted", "bsd", ""),
+    ("this program is free software you can redistribute it and or modify it under the terms of the gnu", "gpl", "gnu"),
+    ("this source code form is subject to the terms of the mozilla public license", "mpl", "mozilla"),
+    ("licensed under a creative commons attribution", "cc", "creative commons"),
 )
 
-#: Share of a notice's k-grams that a span must hold, and diagonals that one span may skip.
+#: Share of a notice's words that a span must hold, and diagonals between one word and the next.
 COVERAGE, DRIFT = 0.7, 2
 
 #: ASCII bytes other than digits and letters separate words.
 SEPARATE = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256))
 
 
-def _template_grams(templates: list[str], vocabulary: dict[bytes, int]) -> list[tuple[int, int, int, int]]:
-    """(template, place, code, k-grams in the template); k is 2 for up to three words, else 3."""
+def _template_pairs(templates: list[str], vocabulary: dict[bytes, int]) -> list[tuple[int, int, int, int]]:
+    """(template, place, code, word pairs in the template)."""
     rows = []
     for t, text in enumerate(templates):
-        ids = [vocabulary[w] for w in text.encode().split()]
-        k = 2 if len(ids) <= 3 else 3
-        codes = _codes(np.array(ids), k, len(vocabulary) + 1)
+        codes = _codes(np.array([vocabulary[w] for w in text.encode().split()]), len(vocabulary) + 1)
         rows += [(t, place, code, len(codes)) for place, code in enumerate(codes.tolist())]
     return rows
 
 
-def _codes(ids: np.ndarray, k: int, base: int) -> np.ndarray:
-    """One number for each k words; those with a word outside the vocabulary (0) give 0."""
-    if len(ids) < k:
-        return np.zeros(0, np.int64)
-    grams = np.lib.stride_tricks.sliding_window_view(ids.astype(np.int64), k)
-    return np.where((grams > 0).all(axis=1), grams @ (base ** np.arange(k)) * 4 + k, 0)
+def _codes(ids: np.ndarray, base: int) -> np.ndarray:
+    """One number for each two neighbouring words; those with a word outside the vocabulary (0) give 0."""
+    return np.where((ids[:-1] > 0) & (ids[1:] > 0), ids[:-1] * base + ids[1:], 0)
+
+
+class Notice:
+    """A notice's words, and where altered copies of them stand."""
+
+    def __init__(self, text: str, names: str, vocabulary: dict[bytes, int]):
+        words, named = text.encode().split(), set(names.encode().split())
+        self.size, self.least = len(words), math.ceil(COVERAGE * len(words) - 1e-9)
+        self.missing = self.size - self.least
+        self.places = defaultdict(list)
+        for at, w in enumerate(words):
+            self.places[vocabulary[w]].append(at)
+        # A word counts 1, and size + 1 more if it names the licence, so one sum tells both counts.
+        self.weights = [1 + (self.size + 1) * (w in named) for w in words]
+        self.names = sum(w in named for w in words)
+        # A copy lacks at most ``missing`` words, so it has one of any ``missing + 1``; long words are rare.
+        self.rare, self.own = np.zeros((2, len(vocabulary) + 1), bool)
+        self.rare[[vocabulary[w] for w in sorted(words, key=len)[-self.missing - 1 :]]] = True
+        self.own[list(self.places)] = True
+
+    def copies(self, ids: np.ndarray) -> list[tuple[int, float]]:
+        """The first word and the share of matching words of every copy in a text's word numbers."""
+        rare = np.flatnonzero(self.rare[ids])
+        if not len(rare):
+            return []
+        near = np.zeros(len(ids) + 1, np.int64)
+        np.add.at(near, np.maximum(rare - 2 * self.size, 0), 1)
+        np.add.at(near, np.minimum(rare + 2 * self.size, len(ids)), -1)
+        chains: dict[tuple[int, int], tuple[int, int]] = {}  # (place, at): weight and first word of the best chain to there
+        found: list[tuple[int, int, int]] = []  # first and last word, matching words
+        for place in np.flatnonzero((near.cumsum()[:-1] > 0) & self.own[ids]).tolist():
+            for at in self.places[int(ids[place])]:
+                weight, first = 0, place
+                for step in range(1, min(at, self.missing + 1) + 1):
+                    for before in range(place - step - DRIFT, min(place - step + DRIFT + 1, place)):
+                        chain = chains.get((before, at - step))
+                        if chain and chain > (weight, first) and place - chain[1] < 2 * self.size:
+                            weight, first = chain
+                weight += self.weights[at]
+                chains[place, at] = weight, first
+                names, matching = divmod(weight, self.size + 1)
+                if names == self.names and matching >= self.least:
+                    if found and first <= found[-1][1]:  # the same copy
+                        if matching > found[-1][2]:
+                            found[-1] = first, place, matching
+                    else:
+                        found.append((first, place, matching))
+        return [(first, matching / self.size) for first, _, matching in found]
 
 
 def find_licenses(documents: DataFrame, phrases: tuple = PHRASES, notices: tuple = NOTICES) -> tuple[DataFrame, DataFrame]:
@@ -64,64 +110,63 @@ def find_licenses(documents: DataFrame, phrases: tuple = PHRASES, notices: tuple
     Needs doc_id and text; a null text counts as empty and other columns are
     ignored. Returns two tables: doc_id and n_words of every row, and the
     spans found: doc_id, label, exact (a phrase, not a notice), first_word,
-    coverage (share of the template found). Rows that repeat a doc_id are
+    coverage (share of the template's words found). Rows that repeat a doc_id are
     searched as one document.
     """
     spark = documents.sparkSession
-    templates = [text for text, _ in (*phrases, *notices)]
+    templates = [text for text, *_ in (*phrases, *notices)]
     vocabulary = {w: i for i, w in enumerate(sorted({w for t in templates for w in t.encode().split()}), 1)}
 
+    copy_type = pa.struct([("notice", pa.int32()), ("first_word", pa.int64()), ("coverage", pa.float64())])
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Places and codes of the k-grams made of template words only; no other k-gram can match."""
-        known = vocabulary.get
+        """Places and codes of the pairs of template words, as no other pair can match, and the notices found."""
+        known, wanted = vocabulary.get, [Notice(text, names, vocabulary) for text, _, names in notices]
         for batch in batches:
-            counts, places, codes = [], [], []
+            counts, places, codes, copies = [], [], [], []
             for text in batch.column(1):
                 words = (text.as_py() or "").encode().lower().translate(SEPARATE).split()
                 ids = np.array([known(w, 0) for w in words], np.int64)
-                found = [_codes(ids, k, len(vocabulary) + 1) for k in (2, 3)]
+                pairs = _codes(ids, len(vocabulary) + 1)
                 counts.append(len(words))
-                places.append(np.concatenate([c.nonzero()[0] for c in found]))
-                codes.append(np.concatenate([c[c > 0] for c in found]))
+                places.append(pairs.nonzero()[0])
+                codes.append(pairs[pairs > 0])
+                copies.append([(i, *copy) for i, notice in enumerate(wanted) for copy in notice.copies(ids)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(places, pa.list_(pa.int64())), pa.array(codes, pa.list_(pa.int64()))],
-                names=["doc_id", "n_words", "places", "codes"],
+                [batch.column(0), pa.array(counts, pa.int64()), pa.array(places, pa.list_(pa.int64())), pa.array(codes, pa.list_(pa.int64())), pa.array(copies, pa.list_(copy_type))],
+                names=["doc_id", "n_words", "places", "codes", "copies"],
             )
 
     scanned = settled(
         documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            scan, "doc_id long, n_words long, places array<long>, codes array<long>"
+            scan,
+            "doc_id long, n_words long, places array<long>, codes array<long>, "
+            "copies array<struct<notice: int, first_word: bigint, coverage: double>>",
         ),
-        "word-grams",
-    )
-    grams = spark.createDataFrame(_template_grams(templates, vocabulary), "template int, at long, code long, grams int")
-    labels = spark.createDataFrame(
-        [(i, label, i < len(phrases)) for i, (_, label) in enumerate((*phrases, *notices))],
-        "template int, label string, exact boolean",
+        "word-pairs",
     )
+    pairs = spark.createDataFrame(_template_pairs([text for text, _ in phrases], vocabulary), "template int, at long, code long, pairs int")
+    labels = spark.createDataFrame([(i, label) for i, (_, label) in enumerate(phrases)], "template int, label string")
     hits = (
-        scanned.select("doc_id", F.explode(F.arrays_zip("places", "codes")).alias("gram"))
-        .select("doc_id", F.col("gram.places").alias("place"), F.col("gram.codes").alias("code"))
-        .join(F.broadcast(grams.join(labels, "template")), "code")  # as large as the templates
+        scanned.select("doc_id", F.explode(F.arrays_zip("places", "codes")).alias("pair"))
+        .select("doc_id", F.col("pair.places").alias("place"), F.col("pair.codes").alias("code"))
+        .join(F.broadcast(pairs.join(labels, "template")), "code")  # as large as the templates
     )
-    diagonals = hits.groupBy(
-        "doc_id", "template", "label", "exact", "grams", (F.col("place") - F.col("at")).alias("diagonal")
-    ).agg(F.count_distinct("at").alias("votes"), F.min("place").alias("start"), F.max("place").alias("stop"))
-    phrase_spans = diagonals.where("exact AND votes = grams").select(
-        "doc_id", "label", "exact", F.col("diagonal").alias("first_word"), F.lit(1.0).alias("coverage")
+    phrase_spans = (
+        hits.groupBy("doc_id", "template", "label", "pairs", (F.col("place") - F.col("at")).alias("first_word"))
+        .agg(F.count_distinct("at").alias("votes"))
+        .where("votes = pairs")
+        .select("doc_id", "label", F.lit(True).alias("exact"), "first_word", F.lit(1.0).alias("coverage"))
     )
-    along = Window.partitionBy("doc_id", "template").orderBy("diagonal")
-    merged = (
-        diagonals.where("NOT exact AND votes > 1")
-        .withColumn("apart", (F.col("diagonal") - F.lag("diagonal", 1, -1 << 40).over(along) > DRIFT).cast("int"))
-        .withColumn("span", F.sum("apart").over(along))
-        .groupBy("doc_id", "template", "label", "exact", "grams", "span")
-        .agg(F.sum("votes").alias("votes"), F.min("start").alias("first_word"), F.max("stop").alias("stop"))
-        .withColumn("coverage", F.least(F.col("votes") / F.col("grams"), F.lit(1.0)))
-        .where((F.col("coverage") >= COVERAGE) & (F.col("stop") - F.col("first_word") < 2 * F.col("grams") + 2))
-        .select("doc_id", "label", "exact", "first_word", "coverage")
+    notice_labels = spark.createDataFrame([(i, label) for i, (_, label, _) in enumerate(notices)], "notice int, label string")
+    notice_spans = (
+        scanned.select("doc_id", F.inline("copies"))
+        .join(F.broadcast(notice_labels), "notice")  # as large as the templates
+        .groupBy("doc_id", "notice", "label", "first_word")
+        .agg(F.max("coverage").alias("coverage"))
+        .select("doc_id", "label", F.lit(False).alias("exact"), "first_word", "coverage")
     )
-    return scanned.select("doc_id", "n_words"), phrase_spans.unionByName(merged)
+    return scanned.select("doc_id", "n_words"), phrase_spans.unionByName(notice_spans)
 
 
 def summarise(documents: DataFrame, spans: DataFrame) -> DataFrame:
