@@ -30,13 +30,13 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyarrow import fs as pafs
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from telesight.plans import reports
 from telesight.quality.suites import DEFAULT_EXPECTED_ROWS, DataQualityError, enforce, suite_findings
+from telesight.sources import files
 from telesight.sources.csv_files import (
     count_csv_rows,
     latest_csv_version,
@@ -45,7 +45,7 @@ from telesight.sources.csv_files import (
     write_csv_version,
     write_single_csv,
 )
-from telesight.sources.scratch import filesystem, new_scratch_dir, remove_own_scratch
+from telesight.sources.scratch import new_scratch_dir, remove_own_scratch
 from telesight.sources.tables import SCHEMAS
 
 log = logging.getLogger("telesight.job")
@@ -152,7 +152,7 @@ def run_report_job(
             tables, output_root, halt_on_failure, skip_intermediate, expected_rows, parallel_reports
         )
     finally:
-        remove_own_scratch(landing)
+        remove_own_scratch(spark, landing)
 
 
 def run_checks_and_reports(
@@ -213,13 +213,9 @@ def report_line_counts(spark: SparkSession, output_root: str) -> DataFrame:
     for spec in REPORTS:
         folder = f"{output_root.rstrip('/')}/{spec.folder}"
         single = report_file(folder)
-        fs, path = filesystem(single)
-        if fs.get_file_info(path).type == pafs.FileType.File:
-            written = single
-        else:
-            written = latest_csv_version(folder)
-            if written is None:
-                raise FileNotFoundError(f"no report file or completed version in {folder}")
+        written = single if files.exists(spark, single) else latest_csv_version(spark, folder)
+        if written is None:
+            raise FileNotFoundError(f"no report file or completed version in {folder}")
         parts.append(count_csv_rows(spark, written).select(F.lit(spec.folder).alias("report"), "rows"))
     return reduce(DataFrame.unionByName, parts)
 

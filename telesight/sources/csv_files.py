@@ -17,12 +17,12 @@ import time
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyarrow import fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from telesight.sources.scratch import filesystem, new_scratch_dir, remove_own_scratch
+from telesight.sources import files
+from telesight.sources.scratch import new_scratch_dir, remove_own_scratch
 
 log = logging.getLogger(__name__)
 
@@ -75,19 +75,6 @@ def report_file(output_dir: str) -> str:
     return f"{trimmed}/{posixpath.basename(trimmed)}.csv"
 
 
-def _replace_file(src_fs: pafs.FileSystem, src: str, dst_fs: pafs.FileSystem, dst: str) -> None:
-    """Put ``src`` at ``dst``, replacing it in one rename where the store allows."""
-    if type(src_fs) is type(dst_fs):
-        try:
-            dst_fs.move(src, dst)
-            return
-        except OSError:
-            pass
-    landing = f"{posixpath.dirname(dst)}/.{posixpath.basename(dst)}.{uuid.uuid4().hex}.tmp"
-    pafs.copy_files(src, landing, source_filesystem=src_fs, destination_filesystem=dst_fs)
-    dst_fs.move(landing, dst)
-
-
 def write_single_csv(
     df: DataFrame,
     output_dir: str,
@@ -118,19 +105,12 @@ def write_single_csv(
     target = report_file(output_dir)
     try:
         single.write.options(**EXACT_CSV_OPTIONS).mode("errorifexists").csv(staging)
-        stage_fs, stage_path = filesystem(staging)
-        parts = [
-            info.path
-            for info in stage_fs.get_file_info(pafs.FileSelector(stage_path))
-            if info.type == pafs.FileType.File and re.match(r"part-.*\.csv$", posixpath.basename(info.path))
-        ]
+        parts = [path for path in files.children(spark, staging) if re.search(r"/part-[^/]*\.csv$", path)]
         if len(parts) != 1:
             raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-        out_fs, out_path = filesystem(target)
-        out_fs.create_dir(posixpath.dirname(out_path), recursive=True)
-        _replace_file(stage_fs, parts[0], out_fs, out_path)
+        files.replace_file(spark, parts[0], target)
     finally:
-        remove_own_scratch(staging)
+        remove_own_scratch(spark, staging)
     log.info("wrote %s", target)
     return target
 
@@ -157,29 +137,15 @@ def write_csv_version(df: DataFrame, output_dir: str, order_by: Sequence[str | C
     return version
 
 
-def latest_csv_version(output_dir: str) -> str | None:
+def latest_csv_version(spark: SparkSession, output_dir: str) -> str | None:
     """The newest completed version folder written by ``write_csv_version``, if any."""
-    fs, path = filesystem(output_dir)
-    if fs.get_file_info(path).type == pafs.FileType.NotFound:
-        return None
-    prefix = output_dir[: len(output_dir) - len(path)] if output_dir.endswith(path) else ""
-    versions = sorted(
-        (
-            info.path
-            for info in fs.get_file_info(pafs.FileSelector(path))
-            if info.type == pafs.FileType.Directory and posixpath.basename(info.path).startswith("version=")
-        ),
-        reverse=True,
-    )
-    for version in versions:
-        if fs.get_file_info(posixpath.join(version, "_SUCCESS")).type == pafs.FileType.File:
-            return prefix + version
-    return None
+    versions = [path for path in files.children(spark, output_dir) if posixpath.basename(path).startswith("version=")]
+    return next((path for path in reversed(versions) if files.exists(spark, f"{path}/_SUCCESS")), None)
 
 
 def read_csv_version(spark: SparkSession, output_dir: str, schema: T.StructType) -> DataFrame:
     """The current version written by ``write_csv_version``, with its declared schema."""
-    version = latest_csv_version(output_dir)
+    version = latest_csv_version(spark, output_dir)
     if version is None:
         return spark.createDataFrame([], schema)
     return read_csv(spark, version, schema, multi_line=True)

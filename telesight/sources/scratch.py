@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from urllib.parse import urlparse
 
-from pyarrow import fs as pafs
 from pyspark.sql import SparkSession
 
+from telesight.sources import files
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up for local sessions only."""
@@ -40,16 +40,6 @@ def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def filesystem(path: str) -> tuple[pafs.FileSystem, str]:
-    """The file system holding ``path`` and the path within it."""
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        return pafs.LocalFileSystem(), parsed.path if parsed.scheme else path
-    return pafs.FileSystem.from_uri(path)
-
-
-def remove_own_scratch(path: str) -> None:
+def remove_own_scratch(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that this run created with ``new_scratch_dir``."""
-    fs, local = filesystem(path)
-    if fs.get_file_info(local).type != pafs.FileType.NotFound:
-        fs.delete_dir(local)
+    files.remove(spark, path)

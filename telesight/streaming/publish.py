@@ -9,15 +9,13 @@ holding Spark's ``_SUCCESS`` marker).
 
 from __future__ import annotations
 
-import posixpath
 import re
 import uuid
 
-from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from telesight.sources.scratch import filesystem
+from telesight.sources import files
 
 
 def publish_epoch(df: DataFrame, root: str, epoch_id: int) -> str:
@@ -27,42 +25,25 @@ def publish_epoch(df: DataFrame, root: str, epoch_id: int) -> str:
     return target
 
 
-def _completed(fs: pafs.FileSystem, folder: str) -> bool:
-    return fs.get_file_info(posixpath.join(folder, "_SUCCESS")).type == pafs.FileType.File
-
-
-def completed_epoch_folders(root: str) -> list[str]:
+def completed_epoch_folders(spark: SparkSession, root: str) -> list[str]:
     """One completed attempt folder per published epoch under ``root``, oldest first."""
-    fs, path = filesystem(root)
-    if fs.get_file_info(path).type == pafs.FileType.NotFound:
-        return []
-    epochs = sorted(
-        info.path
-        for info in fs.get_file_info(pafs.FileSelector(path))
-        if info.type == pafs.FileType.Directory and re.search(r"epoch=\d+$", info.path)
-    )
-    prefix = root[: len(root) - len(path)] if root.endswith(path) else ""
     folders = []
-    for epoch in epochs:
-        attempts = sorted(
-            info.path
-            for info in fs.get_file_info(pafs.FileSelector(epoch))
-            if info.type == pafs.FileType.Directory and _completed(fs, info.path)
-        )
-        if attempts:
-            folders.append(prefix + attempts[0])
+    for epoch in files.children(spark, root):
+        if re.search(r"/epoch=\d+$", epoch):
+            attempts = (path for path in files.children(spark, epoch) if files.exists(spark, f"{path}/_SUCCESS"))
+            folders += [path for path in attempts][:1]
     return folders
 
 
-def latest_epoch_folder(root: str) -> str | None:
+def latest_epoch_folder(spark: SparkSession, root: str) -> str | None:
     """The newest completed attempt under ``root``, or None before the first batch."""
-    folders = completed_epoch_folders(root)
+    folders = completed_epoch_folders(spark, root)
     return folders[-1] if folders else None
 
 
 def read_latest(spark: SparkSession, root: str, schema: T.StructType | str) -> DataFrame:
     """The newest published result, or an empty table of ``schema`` if none yet."""
-    folder = latest_epoch_folder(root)
+    folder = latest_epoch_folder(spark, root)
     if folder is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(folder)

@@ -1,61 +1,48 @@
 """The sales-table assertions, kept current while sales arrive as a stream.
 
-Two streaming queries share the sales stream:
-
-* an aggregation per caller (complete mode) of the additive counts: rows,
-  NULL ids, negative ages and quantities. Each micro-batch is summed per
-  caller in its scan tasks before the state shuffle, so a caller holding a
-  large share of the sales adds one row per task. Every micro-batch then
-  joins the per-caller state (one row per caller) to the distinct staff
-  ids to count orphan rows, and publishes the totals as one row;
-* a stateless step that publishes each micro-batch's distinct ids (NULL
-  once). Deduplicating within the batch is partial per task, so an id held
-  by a large share of the rows adds one row per task.
-
-``sales_check_findings`` combines the latest counts with the number of
-distinct ids over all published batches, so a duplicate arriving in a later
-batch than its twin is still recognised, into the six findings rows a batch
-run gives for ``telesales``.
+One streaming query reads the sales. Each micro-batch publishes its distinct
+ids (NULL once) and then one row of counts: rows, NULL ids, negative ages and
+quantities, and sales without a known caller. Both are summed in the scan
+tasks before any shuffle, so a caller or id that holds a large share of the
+sales adds one row per task.
+
+A batch counts once its row of counts is complete; its ids were by then.
+``sales_check_findings`` adds up those batches alone, so the findings are
+always those of one complete prefix of the input, also while a batch is being
+written or after a stop in the middle of one. Distinct ids are counted over
+all batches, so a duplicate arriving later than its twin is still recognised.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from telesight.operators.joins import parent_keys
 from telesight.quality import rules
-from telesight.streaming.publish import completed_epoch_folders, publish_epoch, read_latest
+from telesight.streaming.publish import completed_epoch_folders, publish_epoch
 
 DATASET = "telesales"
 
-COUNTS_SCHEMA = T.StructType(
-    [
-        T.StructField("rows", T.LongType()),
-        T.StructField("null_ids", T.LongType()),
-        T.StructField("negative_age", T.LongType()),
-        T.StructField("negative_quantity", T.LongType()),
-        T.StructField("orphans", T.LongType()),
-    ]
-)
-
-
-@dataclass(frozen=True)
-class SalesCheckQueries:
-    counts: StreamingQuery
-    distinct_ids: StreamingQuery
+ADDITIVE_COUNTS = ("rows", "null_ids", "negative_age", "negative_quantity", "orphans")
 
-    def await_termination(self) -> None:
-        self.counts.awaitTermination()
-        self.distinct_ids.awaitTermination()
 
-    def stop(self) -> None:
-        self.counts.stop()
-        self.distinct_ids.stop()
+def _batch_counts(sales: DataFrame, staff_calls: DataFrame) -> DataFrame:
+    """One row with the additive counts of one micro-batch."""
+    keys = parent_keys(staff_calls, "id", "_staff_id")
+    per_caller = sales.groupBy("caller_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("id").isNull()).alias("null_ids"),
+        F.count_if(F.col("age") < 0).alias("negative_age"),
+        F.count_if(F.col("quantity") < 0).alias("negative_quantity"),
+    )
+    matched = per_caller.join(keys, per_caller["caller_id"] == keys["_staff_id"], "left").withColumn(
+        "orphans", F.when(F.col("_staff_id").isNull(), F.col("rows"))
+    )
+    return matched.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ADDITIVE_COUNTS])
 
 
 def start_sales_checks(
@@ -65,45 +52,30 @@ def start_sales_checks(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str = "1 minute",
-) -> SalesCheckQueries:
-    """Start both queries over the streaming ``sales``; results go under ``output``."""
-    keys = parent_keys(staff_calls, "id", "_staff_id")
-    per_caller = sales.groupBy("caller_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("id").isNull()).alias("null_ids"),
-        F.count_if(F.col("age") < 0).alias("negative_age"),
-        F.count_if(F.col("quantity") < 0).alias("negative_quantity"),
-    )
+) -> StreamingQuery:
+    """Start checking the streaming ``sales`` against the fixed ``staff_calls``; results go under ``output``."""
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        matched = batch.join(keys, batch["caller_id"] == keys["_staff_id"], "left")
-        totals = matched.agg(
-            *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("rows", "null_ids", "negative_age", "negative_quantity")],
-            F.coalesce(F.sum(F.when(F.col("_staff_id").isNull(), F.col("rows"))), F.lit(0)).cast("long").alias("orphans"),
-        )
-        publish_epoch(totals, f"{output}/counts", epoch_id)
+        publish_epoch(batch.select("id").distinct(), f"{output}/ids", epoch_id)
+        publish_epoch(_batch_counts(batch, staff_calls), f"{output}/counts", epoch_id)
 
-    def trigger(writer):
-        return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    writer = sales.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.start()
 
-    counts_query = trigger(
-        per_caller.writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{checkpoint}/counts")
-        .foreachBatch(publish)
-    ).start()
-    def publish_ids(batch: DataFrame, epoch_id: int) -> None:
-        publish_epoch(batch.select("id").distinct(), f"{output}/ids", epoch_id)
 
-    ids_query = trigger(
-        sales.writeStream.option("checkpointLocation", f"{checkpoint}/distinct_ids").foreachBatch(publish_ids)
-    ).start()
-    return SalesCheckQueries(counts_query, ids_query)
+def _epoch(folder: str) -> str:
+    return re.search(r"/epoch=(\d+)/", folder)[1]
 
 
 def sales_check_findings(spark: SparkSession, output: str, expected_rows: int = 10000) -> DataFrame:
-    """Findings seq 5, 6, 9, 13, 14 and 15 for telesales from the latest stream state."""
-    counts = read_latest(spark, f"{output}/counts", COUNTS_SCHEMA)
-    batches = completed_epoch_folders(f"{output}/ids")
+    """Findings seq 5, 6, 9, 13, 14 and 15 for telesales over the batches completed so far; none before the first."""
+    complete = completed_epoch_folders(spark, f"{output}/counts")
+    epochs = {_epoch(folder) for folder in complete}
+    batches = [folder for folder in completed_epoch_folders(spark, f"{output}/ids") if _epoch(folder) in epochs]
+    schema = ", ".join(f"{c} bigint" for c in ADDITIVE_COUNTS)
+    read = spark.read.schema(schema).parquet(*complete) if complete else spark.createDataFrame([], schema)
+    counts = read.agg(*[F.sum(c).alias(c) for c in ADDITIVE_COUNTS]).where("rows IS NOT NULL")
     distinct = spark.read.schema("id bigint").parquet(*batches).distinct().count() if batches else 0
     checks = [
         (rules.not_null(5, DATASET), F.col("null_ids")),

@@ -150,9 +150,9 @@ def _check_parallel_versions(spark, tmp_path):
         ids += [int(line.split(",")[0]) for line in lines[1:]]
     assert ids == list(range(3000))
     second = write_csv_version(df.where(F.col("id") < 10), target)
-    assert latest_csv_version(target).endswith(os.path.basename(second))
+    assert latest_csv_version(spark, target).endswith(os.path.basename(second))
     assert read_csv_version(spark, target, STAFF_PROFILE_SCHEMA).count() == 10
     # An unfinished later version, as a stopped run leaves it, is not current.
     (tmp_path / "big" / "version=99999999999999999999-unfinished").mkdir()
-    assert latest_csv_version(target).endswith(os.path.basename(second))
+    assert latest_csv_version(spark, target).endswith(os.path.basename(second))
     assert os.path.isdir(first)

@@ -23,6 +23,7 @@ from telesight.streaming.leaders import (
     start_country_leaders,
     start_top_products,
 )
+from telesight.streaming.publish import completed_epoch_folders, publish_epoch, read_latest
 from telesight.streaming.sales_checks import sales_check_findings, start_sales_checks
 
 
@@ -96,7 +97,7 @@ def test_quality_counts_stream_equals_batch(spark, tables, tmp_path):
     calls, profile, sales = tables
     files, watched = deliver_in_pieces(sales, str(tmp_path))
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    run_twice(files, watched, lambda: start_sales_checks(sales_stream(spark, watched), calls, out, ckpt).await_termination())
+    run_twice(files, watched, lambda: start_sales_checks(sales_stream(spark, watched), calls, out, ckpt).awaitTermination())
     got = {r.seq: tuple(r) for r in sales_check_findings(spark, out).collect()}
     batch = suites.suite_findings({"staff_calls": calls, "staff_profile": profile, "telesales": sales})
     want = {r.seq: tuple(r)[:7] for r in batch.table.collect() if r.seq in got}
@@ -104,6 +105,22 @@ def test_quality_counts_stream_equals_batch(spark, tables, tmp_path):
     assert got == want
 
 
+def test_quality_counts_of_an_unfinished_batch_do_not_show(spark, tables, tmp_path):
+    calls, _, sales = tables
+    files, watched = deliver_in_pieces(sales, str(tmp_path))
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    assert sales_check_findings(spark, out).collect() == []
+    copy_into(files[:2], watched, 0)
+    start_sales_checks(sales_stream(spark, watched), calls, out, ckpt).awaitTermination()
+    before = sales_check_findings(spark, out).collect()
+    # What a stop between the two steps of the next batch leaves: its ids, but no counts.
+    publish_epoch(spark.range(10_000, 10_100), f"{out}/ids", 1)
+    assert sales_check_findings(spark, out).collect() == before
+    first = spark.read.parquet(*files[:2])
+    observed = {r.seq: r.observed for r in before}
+    assert observed[9] == first.count() and observed[6] == first.count() - first.select("id").distinct().count()
+
+
 def test_csv_ingest_stream_lands_each_line_once(spark, tmp_path):
     start = datetime(2026, 3, 1)
     drops = []
@@ -147,8 +164,6 @@ def test_ingest_command_line(spark, tmp_path):
 
 
 def test_readers_skip_attempts_without_success_marker(spark, tmp_path):
-    from telesight.streaming.publish import completed_epoch_folders, publish_epoch, read_latest
-
     root = str(tmp_path / "published")
     publish_epoch(spark.createDataFrame([(1,)], "v int"), root, 0)
     publish_epoch(spark.createDataFrame([(2,)], "v int"), root, 1)
@@ -156,7 +171,7 @@ def test_readers_skip_attempts_without_success_marker(spark, tmp_path):
     broken = tmp_path / "published" / "epoch=000000000002" / "attempt=unfinished"
     broken.mkdir(parents=True)
     (broken / "part-00000.parquet").write_bytes(b"not parquet")
-    assert len(completed_epoch_folders(root)) == 2
+    assert len(completed_epoch_folders(spark, root)) == 2
     assert [r.v for r in read_latest(spark, root, "v int").collect()] == [2]
 
 
