@@ -18,7 +18,7 @@ from telesight.functions import address, ratios
 from telesight.functions.address import ADDRESS_FORMAT_PATTERN, postcode, street_part
 from telesight.functions.ratios import percent_text, safe_ratio
 from telesight.operators import aggregates, joins, ranking, rows, sketches
-from telesight.plans import reports
+from telesight.plans import delivery_job, product_offers, reports, sales_history
 from telesight.quality import listings, suites
 from telesight.quality.rules import findings, foreign_key
 from telesight.sources.csv_files import read_single_csv, write_single_csv
@@ -202,6 +202,23 @@ def latest_delivery_telesales(spark: SparkSession, folder: str) -> DataFrame:
     return latest_delivery_rows(read_table(spark, folder, "csv_drops"), "telesales")
 
 
+def staff_area_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which department each employee belonged to and when."""
+    return sales_history.staff_area_history(read_table(spark, folder, "csv_drops"))
+
+
+def monthly_department_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Units sold per month and the department the caller belonged to on the day, with the change from the month before."""
+    return sales_history.monthly_department_sales(read_table(spark, folder, "csv_drops"))
+
+
+def delivered_reports_run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Take all delivered files through to the six reports; returns the rows of every table kept on the way."""
+    root = root or new_scratch_dir(spark, "delivered")
+    delivery_job.run_delivery_job(read_table(spark, folder, "csv_drops"), root)
+    return delivery_job.kept_row_counts(spark, root)
+
+
 def csv_report_sink(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
     """Export the department summary as one CSV file and read that file back."""
     summary = reports.department_summary(_staff(spark, folder))
@@ -441,6 +458,11 @@ def caller_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.caller_sales_totals(read_table(spark, folder, "telesales"), read_table(spark, folder, "staff_profile"))
 
 
+def next_product_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer company, the three products it has not bought that best match what it has."""
+    return product_offers.next_product_offers(read_table(spark, folder, "telesales"))
+
+
 def orphan_sales_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Per country, sale rows and units without a known caller."""
     return reports.orphan_sales_by_country(read_table(spark, folder, "telesales"), read_table(spark, folder, "staff_calls"))

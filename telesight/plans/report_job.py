@@ -92,7 +92,7 @@ class JobResult:
     files: dict[str, str]
 
 
-def _run_together(tasks: Mapping[str, Callable[[], object]]) -> dict[str, object]:
+def run_together(tasks: Mapping[str, Callable[[], object]]) -> dict[str, object]:
     """Run independent Spark actions as concurrent jobs and return their results by name.
 
     Each action ends in its own small or single-task stage; submitting them
@@ -118,7 +118,7 @@ def land_tables(
 
         return task
 
-    return _run_together({name: land(name, path) for name, path in paths.items()})
+    return run_together({name: land(name, path) for name, path in paths.items()})
 
 
 def run_report_job(
@@ -172,7 +172,7 @@ def run_checks_and_reports(
     if halt_on_failure:
         findings_rows = enforce(checks, True, log)
         return JobResult(findings_rows, write_reports(tables, output_root, parallel_reports))
-    done = _run_together(
+    done = run_together(
         {
             "checks": partial(enforce, checks, False, log),
             "reports": partial(write_reports, tables, output_root, parallel_reports),
@@ -199,7 +199,7 @@ def write_reports(
             )
             for spec in REPORTS
         }
-        return _run_together(tasks)
+        return run_together(tasks)
     finally:
         staff.unpersist()
 

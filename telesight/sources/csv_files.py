@@ -13,8 +13,6 @@ from __future__ import annotations
 import logging
 import posixpath
 import re
-import time
-import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +21,7 @@ from pyspark.sql import types as T
 
 from telesight.sources import files
 from telesight.sources.scratch import new_scratch_dir, remove_own_scratch
+from telesight.sources.versions import completed_versions, new_version
 
 log = logging.getLogger(__name__)
 
@@ -130,7 +129,7 @@ def write_csv_version(df: DataFrame, output_dir: str, order_by: Sequence[str | C
     ``order_by`` the rows are range-partitioned and sorted, so the parts in
     name order hold the rows in that order.
     """
-    version = f"{output_dir.rstrip('/')}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = new_version(output_dir)
     out = df.orderBy(*order_by) if order_by else df
     out.write.options(**EXACT_CSV_OPTIONS).mode("errorifexists").csv(version)
     log.info("wrote %s", version)
@@ -139,8 +138,8 @@ def write_csv_version(df: DataFrame, output_dir: str, order_by: Sequence[str | C
 
 def latest_csv_version(spark: SparkSession, output_dir: str) -> str | None:
     """The newest completed version folder written by ``write_csv_version``, if any."""
-    versions = [path for path in files.children(spark, output_dir) if posixpath.basename(path).startswith("version=")]
-    return next((path for path in reversed(versions) if files.exists(spark, f"{path}/_SUCCESS")), None)
+    versions = completed_versions(spark, output_dir)
+    return versions[-1] if versions else None
 
 
 def read_csv_version(spark: SparkSession, output_dir: str, schema: T.StructType) -> DataFrame:

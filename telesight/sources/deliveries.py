@@ -7,9 +7,12 @@ name delivered again arrives under a new ``drop_id`` with a later
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from telesight.functions.columns import as_column
 from telesight.functions.csv_line import LAYOUTS, line_problems, parsed_columns, split_fields, without_carriage_return
 from telesight.sources.delivered_lines import parse_delivered
 
@@ -17,6 +20,12 @@ from telesight.sources.delivered_lines import parse_delivered
 FILE_NAME_PATTERN = r"^(.+)_([0-9]{8})_([0-9]+)\.csv$"
 
 
+def business_date(file_name: str | Column) -> Column:
+    """The date in a delivered file's name, or NULL."""
+    text = F.regexp_extract(as_column(file_name), FILE_NAME_PATTERN, 2)
+    return F.when(text != F.lit(""), F.try_to_date(text, "yyyyMMdd"))
+
+
 def _malformed_by_dataset(fields: Column) -> Column:
     """The malformed flag of a split line under its own dataset's layout; NULL for other datasets."""
     flag = None
@@ -49,16 +58,15 @@ def delivered_files(drops: DataFrame) -> DataFrame:
         F.count_if("_data").alias("data_lines"),
         F.count_if("_malformed").alias("malformed_lines"),
     )
-    date_text = F.regexp_extract("file_name", FILE_NAME_PATTERN, 2)
-    business_date = F.when(date_text != F.lit(""), F.try_to_date(date_text, "yyyyMMdd"))
+    dated = business_date("file_name")
     order = Window.partitionBy("file_name").orderBy("delivered_at", "drop_id")
     return per_file.select(
         "drop_id",
         "dataset",
         "file_name",
-        business_date.alias("business_date"),
+        dated.alias("business_date"),
         "delivered_at",
-        F.datediff(F.to_date("delivered_at"), business_date).alias("delay_days"),
+        F.datediff(F.to_date("delivered_at"), dated).alias("delay_days"),
         "data_lines",
         "malformed_lines",
         F.row_number().over(order).alias("delivery_number"),
@@ -82,13 +90,57 @@ def deliveries_by_month(files: DataFrame, late_after_days: int = 1) -> DataFrame
     )
 
 
+def latest_deliveries(drops: DataFrame) -> DataFrame:
+    """The lines of each file name's latest delivery: latest ``delivered_at``, then largest ``drop_id``.
+
+    The latest delivery is found with one row per file and task, so only
+    delivery numbers meet the lines in the join.
+    """
+    newest = drops.groupBy("file_name").agg(F.max(F.struct("delivered_at", "drop_id")).alias("_latest"))
+    return drops.join(newest.select("file_name", F.col("_latest.drop_id").alias("drop_id")), ["file_name", "drop_id"], "left_semi")
+
+
 def latest_delivery_rows(drops: DataFrame, dataset: str) -> DataFrame:
     """Typed rows of ``dataset`` from the latest delivery of each file name only."""
-    files = drops.where(F.col("dataset") == F.lit(dataset)).groupBy("file_name").agg(
-        F.max(F.struct("delivered_at", "drop_id")).alias("_latest")
-    )
-    latest = files.select(F.col("_latest.drop_id").alias("drop_id"))
-    return parse_delivered(drops.join(latest, on="drop_id", how="left_semi"), dataset)
+    return parse_delivered(latest_deliveries(drops.where(F.col("dataset") == F.lit(dataset))), dataset)
+
+
+def current_rows(drops: DataFrame, dataset: str, columns: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Every data line of each file's latest delivery as a typed row.
+
+    Returns ``drop_id``, ``line_no``, ``file_name``, the columns of ``drops``
+    named in ``keep``, ``id``, the dataset's other ``columns`` (default: all)
+    and ``malformed``.
+    """
+    wanted = [field.name for field in LAYOUTS[dataset] if field.name != "id" and (columns is None or field.name in columns)]
+    lines = latest_deliveries(drops.where(F.col("dataset") == F.lit(dataset)))
+    rows = parse_delivered(lines, dataset, keep=["file_name", *keep])
+    # Filters aren't moved across this step. Spark would otherwise put the whole parsing of a line into a filter,
+    # once for every column that the filter looks at.
+    return rows.select(F.inline(F.array(F.struct("drop_id", "line_no", "file_name", *keep, "id", *wanted, "malformed"))))
+
+
+def accepted(rows: DataFrame) -> DataFrame:
+    """The well-formed ``current_rows`` that have an id; an id may still occur several times."""
+    return rows.where(~F.col("malformed") & F.col("id").isNotNull()).drop("malformed")
+
+
+def rejected(rows: DataFrame) -> DataFrame:
+    """The ``current_rows`` that are malformed or have no id."""
+    return rows.where(F.col("malformed") | F.col("id").isNull())
+
+
+def newest_row_per_id(rows: DataFrame) -> DataFrame:
+    """Of the ``accepted`` rows that share an id, the one of the greatest file name, then the greatest line number.
+
+    File names start with the business date after the dataset's name, so a
+    file that arrives late does not replace the row of a later date. Each
+    task first reduces its rows to one per id, so an id that fills many lines
+    costs one row per task.
+    """
+    others = [c for c in rows.columns if c not in ("id", "file_name", "line_no")]
+    newest = F.max(F.struct("file_name", "line_no", *others)).alias("_newest")
+    return rows.groupBy("id").agg(newest).select("_newest.*", "id").select(*rows.columns)
 
 
 def malformed_lines(drops: DataFrame) -> DataFrame:

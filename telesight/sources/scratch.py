@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from telesight.sources import files
 
@@ -40,6 +40,18 @@ def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def settled(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows of ``df``, computed once and kept as Parquet in the shared checkpoint folder.
+
+    Later jobs read the files, so a lost executor costs no recomputation. The
+    files stay until the checkpoint folder is cleaned, because the returned
+    table is read lazily.
+    """
+    path = new_scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def remove_own_scratch(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that this run created with ``new_scratch_dir``."""
     files.remove(spark, path)
