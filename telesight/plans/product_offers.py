@@ -11,36 +11,47 @@ from telesight.sources.scratch import settled
 DEALT_TOGETHER = 1000
 
 
-def bought_products(sales: DataFrame) -> DataFrame:
-    """Distinct ``company`` and ``product_sold`` with a quantity above 0; neither is NULL."""
+def company_baskets(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What every company has bought, in numbers, which take far less work to pair and to sum than names.
+
+    A company has bought a product if a sale names both with a quantity above
+    0. Returns the products (``product_no``, ``product_sold``), numbered in
+    order of their names, and the baskets (``company_no``, ``company`` and
+    the ``products`` it has, by number). A basket is at most as long as the
+    list of all products.
+    """
     held = sales.where((F.col("quantity") > 0) & F.col("company").isNotNull() & F.col("product_sold").isNotNull())
-    return held.select("company", "product_sold").distinct()
+    in_order = held.select("product_sold").distinct().orderBy("product_sold")
+    products = settled(in_order.withColumn("product_no", F.monotonically_increasing_id()), "products")
+    baskets = held.join(products, "product_sold").groupBy("company").agg(F.collect_set("product_no").alias("products"))
+    return products, settled(baskets.withColumn("company_no", F.monotonically_increasing_id()), "baskets")
 
 
-def _dealt(bought: DataFrame) -> DataFrame:
-    """Deal each company's products into parts, so that a company with very many is worked on by several tasks."""
-    products = F.count(F.lit(1)).over(Window.partitionBy("company"))
-    return bought.withColumn("_parts", F.floor(products / DEALT_TOGETHER) + 1).withColumn(
-        "_part", F.pmod(F.xxhash64("product_sold"), F.col("_parts"))
-    )
+def dealt_baskets(baskets: DataFrame) -> DataFrame:
+    """Cut long baskets into parts, each beside the whole basket, so that several tasks work on a company with very many products."""
+    starts = F.sequence(F.lit(1), F.size("products"), F.lit(DEALT_TOGETHER))
+    parts = F.transform(starts, lambda start: F.slice("products", start, F.lit(DEALT_TOGETHER)))
+    # A stated number of partitions is kept: the baskets are small, but the pairs made from them are many.
+    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return baskets.select("company_no", "products", F.posexplode(parts).alias("part_no", "part")).repartition(tasks, "company_no", "part_no")
 
 
 def product_similarity(dealt: DataFrame) -> DataFrame:
-    """``product_sold``, ``other`` and the ``similarity`` of every two products with a buyer in common.
+    """``product_no``, ``other_no`` and the ``similarity`` of every two products with a buyer in common.
 
     It is the number of companies that bought both, divided by the square root
     of the product of their two buyer counts; 1 for a product and itself.
     """
-    others = dealt.select("company", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"), F.col("product_sold").alias("other"))
-    # Each pair is counted in one direction, in the tasks that make it.
-    pairs = dealt.join(others, ["company", "_part"]).where("product_sold <= other")
-    common = settled(pairs.groupBy("product_sold", "other").agg(F.count(F.lit(1)).alias("_common")), "common-buyers")
-    buyers = common.where("product_sold = other")
-    one = buyers.select("product_sold", F.col("_common").alias("_buyers"))
-    two = buyers.select("other", F.col("_common").alias("_buyers_2"))
+    pairs = dealt.select(F.explode("part").alias("product_no"), "products").select("product_no", F.explode("products").alias("other_no"))
+    # Each pair is counted in one direction, first in the task that makes it.
+    common = pairs.where("product_no <= other_no").groupBy("product_no", "other_no").agg(F.count(F.lit(1)).alias("_common"))
+    common = settled(common, "common-buyers")
+    buyers = common.where("product_no = other_no")
+    one = buyers.select("product_no", F.col("_common").alias("_buyers"))
+    two = buyers.select("other_no", F.col("_common").alias("_buyers_2"))
     alike = F.col("_common") / F.sqrt(F.col("_buyers").cast("double") * F.col("_buyers_2"))
-    half = common.join(one, "product_sold").join(two, "other").select("product_sold", "other", alike.alias("similarity"))
-    mirrored = half.where("product_sold != other").select(F.col("other").alias("product_sold"), F.col("product_sold").alias("other"), "similarity")
+    half = common.join(one, "product_no").join(two, "other_no").select("product_no", "other_no", alike.alias("similarity"))
+    mirrored = half.where("product_no != other_no").select(F.col("other_no").alias("product_no"), F.col("product_no").alias("other_no"), "similarity")
     return half.unionByName(mirrored)
 
 
@@ -52,13 +63,15 @@ def next_product_offers(sales: DataFrame, n: int = 3) -> DataFrame:
     Products without a common buyer score nothing and are not offered.
     Returns ``company``, ``rank``, ``product_sold`` and ``score``.
     """
-    dealt = _dealt(bought_products(sales))
-    matches = dealt.repartition("company", "_part").join(product_similarity(dealt), "product_sold")
+    products, baskets = company_baskets(sales)
+    dealt = dealt_baskets(baskets)
+    matches = dealt.select("company_no", F.explode("part").alias("product_no")).join(product_similarity(dealt), "product_no")
     scores = (
-        matches.groupBy("company", F.col("other").alias("product_sold"))
-        .agg(F.round(F.sum("similarity"), 9).alias("score"), F.bool_or(F.col("product_sold") == F.col("other")).alias("_has"))
+        matches.groupBy("company_no", "other_no")
+        .agg(F.round(F.sum("similarity"), 9).alias("score"), F.max(F.col("product_no") == F.col("other_no")).alias("_has"))
         .where("NOT _has AND score > 0")
     )
-    best = Window.partitionBy("company").orderBy(F.desc("score"), "product_sold")
+    best = Window.partitionBy("company_no").orderBy(F.desc("score"), "other_no")
     ranked = scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
-    return ranked.select("company", "rank", "product_sold", "score")
+    named = ranked.join(baskets.select("company_no", "company"), "company_no").join(products.withColumnRenamed("product_no", "other_no"), "other_no")
+    return named.select("company", "rank", "product_sold", "score")

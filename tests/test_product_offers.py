@@ -63,8 +63,9 @@ def test_a_company_with_very_many_products_is_dealt_over_tasks(spark, monkeypatc
     monkeypatch.setattr(product_offers, "DEALT_TOGETHER", 20)
     rows = [("large", f"p{i:03d}", 1) for i in range(200)] + [(f"c{i}", f"p{j:03d}", 1) for i in range(30) for j in range(i, 230, 17)]
     sales = sales_frame(spark, rows)
-    dealt = product_offers._dealt(product_offers.bought_products(sales)).where(F.col("company") == "large")
-    parts = [r["count"] for r in dealt.groupBy("_part").count().collect()]
-    assert len(parts) == 11 and max(parts) < 60
+    _, baskets = product_offers.company_baskets(sales)
+    dealt = product_offers.dealt_baskets(baskets.where(F.col("company") == "large"))
+    assert [len(r.part) for r in dealt.collect()] == [20] * 10
+    assert dealt.select(F.spark_partition_id()).distinct().count() > 1
     got, want = as_offers(product_offers.next_product_offers(sales)), expected_offers(rows)
     assert got.keys() == want.keys() and all(math.isclose(got[k][1], want[k][1], abs_tol=2e-9) for k in want)
