@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telesight.llm import exact_dedup, license_scan, line_dedup, minhash_dedup, quality_rules, sequence_packing, source_mixing, token_counts
+from telesight.llm import exact_dedup, license_scan, line_dedup, minhash_dedup, quality_rules, secret_scan, sequence_packing, source_mixing, token_counts
 from telesight.llm.tables import read_table
 from telesight.sources.scratch import new_scratch_dir
 
@@ -76,3 +76,13 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     documents, spans = source_mixing.mix_sources(read_table(spark, folder, "documents"))
     taken = spans.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
     return documents.join(taken, "doc_id", "left").fillna(0, ["taken"])
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """What looks like a secret in every document, with a digest of the findings that patterns alone give."""
+    scanned = secret_scan.scan_secrets(read_table(spark, folder, "documents"))
+    patterns = ("assign", "access", "hex")
+    written = lambda found: F.array_join(F.transform(found, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)), ",")
+    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in patterns]
+    base = F.filter("secrets", lambda s: s.kind.isin(*patterns))
+    return scanned.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
