@@ -83,6 +83,6 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     scanned = secret_scan.scan_secrets(read_table(spark, folder, "documents"))
     patterns = ("assign", "access", "hex")
     written = lambda found: F.array_join(F.transform(found, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)), ",")
-    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in patterns]
-    base = F.filter("secrets", lambda s: s.kind.isin(*patterns))
-    return scanned.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
+    of = lambda *kinds: F.filter("secrets", lambda s: s.kind.isin(*kinds))
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in patterns]
+    return scanned.select("doc_id", *counts, F.sha2(written(of(*patterns)), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))

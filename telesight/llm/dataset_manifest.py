@@ -143,11 +143,11 @@ def record(documents: DataFrame, columns: tuple[str, ...] = RECORDED) -> Manifes
         "manifest-leaves",
     )
     levels = _levels(leaves)
-    subroots = settled(_ranked(_roots(leaves, levels), ["tree"], "sorted-subroots"), "subroots")
+    subroots = _ranked(_roots(leaves, levels), ["tree"], "sorted-subroots")
 
     # The subroots are the leaves of one more tree.
-    n_sources = subroots.count()
-    tops = subroots.select(F.lit(0).cast("long").alias("tree"), F.lit(n_sources).cast("long").alias("size"), F.col("rank").alias("low"), "digest", F.col("tree").alias("source_tree"))
+    tree, size = F.lit(0).cast("long").alias("tree"), F.lit(subroots.count()).cast("long").alias("size")
+    tops = settled(subroots.select(tree, size, F.col("rank").alias("low"), "digest", F.col("tree").alias("source_tree")), "subroots")
     top_levels = _levels(tops)
     top = _roots(tops, top_levels).first()
     ends = tops.where("low = 0").select("tree", F.array().cast(STEPS).alias("steps"))
