@@ -135,8 +135,7 @@ def ranked_performers(staff: DataFrame, threshold: float | None, n: int) -> Data
     rated = staff.withColumn("rate", safe_ratio("calls_successful", "calls_made"))
     if threshold is not None:
         rated = rated.where(F.col("rate") > F.lit(threshold))
-    order = [F.col("rate").desc_nulls_last(), F.col("sales_amount").desc_nulls_last()]
-    return top_n_per_group(rated, "area", order, n)
+    return top_n_per_group(rated, "area", ["rate", "sales_amount"], n)
 
 
 def top_performers(staff: DataFrame, threshold: float = 0.75, n: int = 3) -> DataFrame:

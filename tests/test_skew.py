@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from telesight.operators.joins import join_anti, join_lookup, join_mapped_key
+from telesight.operators.ranking import top_n_per_group
 
 SMALL_DATA_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -44,6 +46,16 @@ def final_plan(df) -> tuple[str, list]:
     return buffer.getvalue(), rows
 
 
+def test_rows_tied_at_the_top_of_a_group_stay_spread(spark, skew_settings):
+    n = 30000
+    tied = spark.range(n, numPartitions=4).select("id", F.lit("IT").alias("area"), F.when(F.col("id") % 3 > 0, F.lit(9.5)).otherwise(F.col("id") / n).alias("amount"))
+    top = top_n_per_group(tied, "area", ["amount"], 3)
+    rows = top.select("id", "rank", F.spark_partition_id().alias("task")).collect()
+    tasks = Counter(r.task for r in rows)
+    assert {r.id for r in rows} == {i for i in range(n) if i % 3} and {r["rank"] for r in rows} == {1}
+    assert len(tasks) > 1 and max(tasks.values()) < len(rows) * 2 // 3
+
+
 @pytest.mark.parametrize("join", [join_mapped_key, join_lookup, join_anti])
 def test_hot_caller_is_split(spark, skew_settings, join):
     n = 30000
