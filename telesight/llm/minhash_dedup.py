@@ -29,6 +29,10 @@ BANDS, ROWS = 32, 6
 #: average; more than 58 differences have a probability near one in a billion.
 MOST_DIFFERENT = 58
 
+#: Bits of a set's map. Each shingle flips one, so two maps differ in no more bits than there are shingles in only
+#: one of the sets. That rules most pairs just below the threshold out for certain, without comparing them.
+MAP_BITS = 512
+
 #: Every second bit of a 64-bit number.
 EVEN_BITS = 0x5555555555555555
 
@@ -84,13 +88,19 @@ def sketch(shingles: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def parity_map(shingles: np.ndarray) -> np.ndarray:
+    """MAP_BITS bits in 64-bit numbers; a bit tells whether an odd number of shingles falls on it."""
+    odd = np.bincount((mix(shingles ^ U(13)) % U(MAP_BITS)).astype(np.int64), minlength=MAP_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _sketches(documents: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, two hashes of the whole set, the bands' hashes and two bits of each coordinate."""
+    """doc_id, n_shingles, two hashes of the whole set, the bands' hashes, two bits of each coordinate and the set's map."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, pairs = np.arange(BANDS * ROWS, dtype=U), U(2) * np.arange(32, dtype=U)
         for batch in batches:
-            sizes, first, second, bands, bits = [], [], [], [], []
+            sizes, first, second, bands, bits, maps = [], [], [], [], [], []
             for text in batch.column(1):
                 found = shingle_set(text.as_py(), words)
                 sizes.append(len(found))
@@ -99,18 +109,20 @@ def _sketches(documents: DataFrame, words: int) -> DataFrame:
                 if not len(found):
                     bands.append([])
                     bits.append([])
+                    maps.append([])
                     continue
                 coordinates = mix(sketch(found, BANDS * ROWS) + mix(number))
                 bands.append(mix(coordinates.reshape(BANDS, ROWS).sum(axis=1)).view(np.int64))
                 bits.append(((coordinates & U(3)).reshape(-1, 32) << pairs).sum(axis=1).view(np.int64))
+                maps.append(parity_map(found))
             signed = lambda x: pa.array(np.array(x, U).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), signed(first), signed(second)]
-                + [pa.array(x, pa.list_(pa.int64())) for x in (bands, bits)],
-                names=["doc_id", "n_shingles", "hash_1", "hash_2", "bands", "bits"],
+                + [pa.array(x, pa.list_(pa.int64())) for x in (bands, bits, maps)],
+                names=["doc_id", "n_shingles", "hash_1", "hash_2", "bands", "bits", "map"],
             )
 
-    return documents.mapInArrow(run, "doc_id long, n_shingles long, hash_1 long, hash_2 long, bands array<long>, bits array<long>")
+    return documents.mapInArrow(run, "doc_id long, n_shingles long, hash_1 long, hash_2 long, bands array<long>, bits array<long>, map array<long>")
 
 
 def _sets(documents: DataFrame, words: int) -> DataFrame:
@@ -159,8 +171,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     )
     members = (
         classed.where("doc_id = class_id")
-        .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "bits", F.posexplode("bands"))
-        .select("id", "size", "bits", F.xxhash64("pos", "col").alias("bucket"))
+        .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "bits", "map", F.posexplode("bands"))
+        .select("id", "size", "bits", "map", F.xxhash64("pos", "col").alias("bucket"))
         .distinct()
     )
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
@@ -170,7 +182,11 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         f"bit_count(((bits[{i}] ^ bits_2[{i}]) | shiftrightunsigned(bits[{i}] ^ bits_2[{i}], 1)) & {EVEN_BITS})"
         for i in range(BANDS * ROWS // 32)
     )
-    likely = f"100 * least(size, size_2) >= {percent} * greatest(size, size_2) AND {differ} <= {MOST_DIFFERENT}"
+    in_one_only = " + ".join(f"bit_count(map[{i}] ^ map_2[{i}])" for i in range(MAP_BITS // 64))
+    likely = (
+        f"100 * least(size, size_2) >= {percent} * greatest(size, size_2) AND {differ} <= {MOST_DIFFERENT}"
+        f" AND {100 + percent} * ({in_one_only}) <= {100 - percent} * (size + size_2)"
+    )
     found, _ = linked_components(members, likely, lambda pairs: _confirmed(pairs, sets, percent))
     return (
         classed.select("doc_id", "n_shingles", "class_id")
