@@ -49,5 +49,6 @@ def linked_components(
     more = settled(confirm(rest), "links")
     if more.isEmpty():
         return found, links
-    links = links.unionByName(more)
-    return components(links), links
+    # The components found so far stand for their links.
+    known = found.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    return components(known.unionByName(more)), links.unionByName(more)
