@@ -42,7 +42,7 @@ def test_split_address_passes_columns_through(spark):
     df = spark.createDataFrame([(1, "x", "Molenweg, 12, 4321 ZX", 2.5)], "id bigint, name string, address string, v double")
     out = split_address(df)
     assert out.columns == ["id", "name", "address", "v", "zip_code", "street_address"]
-    assert tuple(out.first()) == (1, "x", "Molenweg, 12, 4321 ZX", 2.5, "5678 CD", "Marktplein, 3,")
+    assert tuple(out.first()) == (1, "x", "Molenweg, 12, 4321 ZX", 2.5, "4321 ZX", "Molenweg, 12,")
 
 
 @pytest.mark.parametrize(
