@@ -1,24 +1,26 @@
 """Find licence texts in documents, also altered ones, along diagonals.
 
 A copy of a template puts its words on one diagonal (place in the document
-minus place in the template). Phrases must stand whole on one: their word
-pairs are joined with those of the documents. In an altered notice, an
-inserted or missing word moves the rest to a neighbouring diagonal. Its words
-are followed in order across neighbouring diagonals, and the span counts if
-it holds enough of them and those that name the licence.
+minus place in the template). All neighbouring word pairs of the documents are
+joined with those of the templates and counted by diagonal. A phrase must stand
+whole on one. In an altered notice, an inserted or missing word moves the rest
+to a neighbouring diagonal, so neighbouring diagonals are merged to spans. Such
+a span counts if its words, in order, hold enough of the template and those
+that name the licence.
 """
 
 from __future__ import annotations
 
-import math
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from telesight.llm.license_texts import BSD_TEXT, ISC_TEXT, MIT_TEXT
 from telesight.llm.tables import settled
 
 #: Phrases that must stand word for word, and their labels.
@@ -33,75 +35,75 @@ NOTICES = (
     ("this program is free software you can redistribute it and or modify it under the terms of the gnu", "gpl", "gnu"),
     ("this source code form is subject to the terms of the mozilla public license", "mpl", "mozilla"),
     ("licensed under a creative commons attribution", "cc", "creative commons"),
+    (MIT_TEXT, "mit", "permission merge sublicense"),
+    (ISC_TEXT, "isc", "permission purpose fee"),
+    (BSD_TEXT, "bsd", "redistributions binary disclaimer"),
 )
 
-#: Share of a notice's words that a span must hold, and diagonals between one word and the next.
-COVERAGE, DRIFT = 0.7, 2
+#: Share of a notice's words that a span must hold.
+COVERAGE = 0.7
+
+#: Diagonals between one part of a copy and the next: this many, or one for each so many words of a longer template.
+DRIFT, WORDS_PER_DRIFT = 2, 20
 
 #: ASCII bytes other than digits and letters separate words.
 SEPARATE = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256))
 
 
-def _template_pairs(templates: list[str], vocabulary: dict[bytes, int]) -> list[tuple[int, int, int, int]]:
-    """(template, place, code, word pairs in the template)."""
-    rows = []
-    for t, text in enumerate(templates):
-        codes = _codes(np.array([vocabulary[w] for w in text.encode().split()]), len(vocabulary) + 1)
-        rows += [(t, place, code, len(codes)) for place, code in enumerate(codes.tolist())]
-    return rows
-
-
 def _codes(ids: np.ndarray, base: int) -> np.ndarray:
     """One number for each two neighbouring words; those with a word outside the vocabulary (0) give 0."""
     return np.where((ids[:-1] > 0) & (ids[1:] > 0), ids[:-1] * base + ids[1:], 0)
 
 
-class Notice:
-    """A notice's words, and where altered copies of them stand."""
-
-    def __init__(self, text: str, names: str, vocabulary: dict[bytes, int]):
-        words, named = text.encode().split(), set(names.encode().split())
-        self.size, self.least = len(words), math.ceil(COVERAGE * len(words) - 1e-9)
-        self.missing = self.size - self.least
-        self.places = defaultdict(list)
-        for at, w in enumerate(words):
-            self.places[vocabulary[w]].append(at)
-        # A word counts 1, and size + 1 more if it names the licence, so one sum tells both counts.
-        self.weights = [1 + (self.size + 1) * (w in named) for w in words]
-        self.names = sum(w in named for w in words)
-        # A copy lacks at most ``missing`` words, so it has one of any ``missing + 1``; long words are rare.
-        self.rare, self.own = np.zeros((2, len(vocabulary) + 1), bool)
-        self.rare[[vocabulary[w] for w in sorted(words, key=len)[-self.missing - 1 :]]] = True
-        self.own[list(self.places)] = True
-
-    def copies(self, ids: np.ndarray) -> list[tuple[int, float]]:
-        """The first word and the share of matching words of every copy in a text's word numbers."""
-        rare = np.flatnonzero(self.rare[ids])
-        if not len(rare):
-            return []
-        near = np.zeros(len(ids) + 1, np.int64)
-        np.add.at(near, np.maximum(rare - 2 * self.size, 0), 1)
-        np.add.at(near, np.minimum(rare + 2 * self.size, len(ids)), -1)
-        chains: dict[tuple[int, int], tuple[int, int]] = {}  # (place, at): weight and first word of the best chain to there
-        found: list[tuple[int, int, int]] = []  # first and last word, matching words
-        for place in np.flatnonzero((near.cumsum()[:-1] > 0) & self.own[ids]).tolist():
-            for at in self.places[int(ids[place])]:
-                weight, first = 0, place
-                for step in range(1, min(at, self.missing + 1) + 1):
-                    for before in range(place - step - DRIFT, min(place - step + DRIFT + 1, place)):
-                        chain = chains.get((before, at - step))
-                        if chain and chain > (weight, first) and place - chain[1] < 2 * self.size:
-                            weight, first = chain
-                weight += self.weights[at]
-                chains[place, at] = weight, first
-                names, matching = divmod(weight, self.size + 1)
-                if names == self.names and matching >= self.least:
-                    if found and first <= found[-1][1]:  # the same copy
-                        if matching > found[-1][2]:
-                            found[-1] = first, place, matching
-                    else:
-                        found.append((first, place, matching))
-        return [(first, matching / self.size) for first, _, matching in found]
+def drift(size: int) -> int:
+    """How many diagonals may lie between the parts of a copy of a template of ``size`` words."""
+    return max(DRIFT, size // WORDS_PER_DRIFT)
+
+
+def least_pairs(size: int) -> int:
+    """Word pairs of a template that any copy with enough words holds, if each other word is missing on its own."""
+    missing = size - int(np.ceil(COVERAGE * size - 1e-9))
+    return max(1, size - 1 - 2 * missing)
+
+
+def words_in_order(ids: list[int], template: list[int]) -> tuple[int, int]:
+    """The most words that both hold in the same order, and the place in ``ids`` of the first of them."""
+    places = defaultdict(list)
+    for at, word in enumerate(template):
+        places[word].append(at)
+    ends: list[int] = []  # the smallest template place that ends a chain of each length
+    firsts: list[int] = []  # and where that chain begins in ids
+    for place, word in enumerate(ids):
+        for at in reversed(places.get(word, ())):
+            length = bisect_left(ends, at)
+            first = firsts[length - 1] if length else place
+            if length == len(ends):
+                ends.append(at)
+                firsts.append(first)
+            elif at < ends[length] or first > firsts[length]:
+                ends[length], firsts[length] = at, first
+    return len(ends), firsts[-1] if firsts else 0
+
+
+def _confirmed(spans: DataFrame, templates: list[list[int]], named: list[set[int]]) -> DataFrame:
+    """doc_id, template, first_word and coverage of the spans (doc_id, template, start, words) that hold enough of their template."""
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row in batch.to_pylist():
+                template, words = templates[row["template"]], row["words"]
+                if named[row["template"]].issubset(words):
+                    matching, first = words_in_order(words, template)
+                    if matching >= COVERAGE * len(template) - 1e-9:
+                        found.append((row["doc_id"], row["template"], row["start"] + first, matching / len(template)))
+            columns = list(zip(*found, strict=True)) or [()] * 4
+            types = (pa.int64(), pa.int32(), pa.int64(), pa.float64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["doc_id", "template", "first_word", "coverage"]
+            )
+
+    return spans.mapInArrow(confirm, "doc_id long, template int, first_word long, coverage double")
 
 
 def find_licenses(documents: DataFrame, phrases: tuple = PHRASES, notices: tuple = NOTICES) -> tuple[DataFrame, DataFrame]:
@@ -111,60 +113,80 @@ def find_licenses(documents: DataFrame, phrases: tuple = PHRASES, notices: tuple
     ignored. Returns two tables: doc_id and n_words of every row, and the
     spans found: doc_id, label, exact (a phrase, not a notice), first_word,
     coverage (share of the template's words found). Rows that repeat a doc_id are
-    searched as one document.
+    searched as one document; an empty table gives empty ones.
     """
     spark = documents.sparkSession
-    templates = [text for text, *_ in (*phrases, *notices)]
-    vocabulary = {w: i for i, w in enumerate(sorted({w for t in templates for w in t.encode().split()}), 1)}
-
-    copy_type = pa.struct([("notice", pa.int32()), ("first_word", pa.int64()), ("coverage", pa.float64())])
+    texts = [text.lower().encode().translate(SEPARATE).split() for text, *_ in (*phrases, *notices)]
+    vocabulary = {w: i for i, w in enumerate(sorted({w for t in texts for w in t}), 1)}
+    base, templates = len(vocabulary) + 1, [[vocabulary[w] for w in t] for t in texts]
+    named = [set() for _ in phrases] + [{vocabulary[w] for w in names.encode().split()} for *_, names in notices]
+    pairs = [(t, at, code) for t, ids in enumerate(templates) for at, code in enumerate(_codes(np.array(ids), base).tolist())]
+    joined = np.unique([code for *_, code in pairs])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Places and codes of the pairs of template words, as no other pair can match, and the notices found."""
-        known, wanted = vocabulary.get, [Notice(text, names, vocabulary) for text, _, names in notices]
+        """Each text's words by their number in the vocabulary, and the places and codes of the word pairs that a template has."""
+        known = vocabulary.get
         for batch in batches:
-            counts, places, codes, copies = [], [], [], []
+            counts, numbers, places, codes = [], [], [], []
             for text in batch.column(1):
                 words = (text.as_py() or "").encode().lower().translate(SEPARATE).split()
                 ids = np.array([known(w, 0) for w in words], np.int64)
-                pairs = _codes(ids, len(vocabulary) + 1)
+                all_codes = _codes(ids, base)
+                at = all_codes.nonzero()[0]
+                at = at[np.isin(all_codes[at], joined)] if len(at) else at
                 counts.append(len(words))
-                places.append(pairs.nonzero()[0])
-                codes.append(pairs[pairs > 0])
-                copies.append([(i, *copy) for i, notice in enumerate(wanted) for copy in notice.copies(ids)])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(places, pa.list_(pa.int64())), pa.array(codes, pa.list_(pa.int64())), pa.array(copies, pa.list_(copy_type))],
-                names=["doc_id", "n_words", "places", "codes", "copies"],
-            )
+                numbers.append(ids if len(at) else [])
+                places.append(at)
+                codes.append(all_codes[at])
+            types = (pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int64()))
+            columns = [pa.array(c, t) for c, t in zip((counts, numbers, places, codes), types, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n_words", "words", "places", "codes"])
 
     scanned = settled(
         documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            scan,
-            "doc_id long, n_words long, places array<long>, codes array<long>, "
-            "copies array<struct<notice: int, first_word: bigint, coverage: double>>",
+            scan, "doc_id long, n_words long, words array<int>, places array<long>, codes array<long>"
         ),
         "word-pairs",
     )
-    pairs = spark.createDataFrame(_template_pairs([text for text, _ in phrases], vocabulary), "template int, at long, code long, pairs int")
-    labels = spark.createDataFrame([(i, label) for i, (_, label) in enumerate(phrases)], "template int, label string")
-    hits = (
+    about = [
+        (i, label, i < len(phrases), len(ids), drift(len(ids)), least_pairs(len(ids)))
+        for i, ((_, label, *_), ids) in enumerate(zip((*phrases, *notices), templates, strict=True))
+    ]
+    about = F.broadcast(spark.createDataFrame(about, "template int, label string, exact boolean, size int, drift int, least int"))
+    pairs = F.broadcast(spark.createDataFrame(pairs, "template int, at long, code long"))  # as large as the templates
+    diagonals = (
         scanned.select("doc_id", F.explode(F.arrays_zip("places", "codes")).alias("pair"))
         .select("doc_id", F.col("pair.places").alias("place"), F.col("pair.codes").alias("code"))
-        .join(F.broadcast(pairs.join(labels, "template")), "code")  # as large as the templates
-    )
-    phrase_spans = (
-        hits.groupBy("doc_id", "template", "label", "pairs", (F.col("place") - F.col("at")).alias("first_word"))
+        .join(pairs, "code")
+        .groupBy("doc_id", "template", (F.col("place") - F.col("at")).alias("diagonal"))
         .agg(F.count_distinct("at").alias("votes"))
-        .where("votes = pairs")
-        .select("doc_id", "label", F.lit(True).alias("exact"), "first_word", F.lit(1.0).alias("coverage"))
+        .join(about, "template")
+    )
+    phrase_spans = diagonals.where("exact AND votes = size - 1").select(
+        "doc_id", "label", "exact", F.col("diagonal").alias("first_word"), F.lit(1.0).alias("coverage")
+    )
+
+    along = Window.partitionBy("doc_id", "template").orderBy("diagonal")
+    begins = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > F.col("drift"), F.lit(True)).cast("int")
+    merged = (
+        diagonals.where("NOT exact")
+        .withColumn("begins", begins)
+        .withColumn("span", F.sum("begins").over(along))
+        .groupBy("doc_id", "template", "span", "size", "drift", "least")
+        .agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("low"), F.max("diagonal").alias("high"))
+        .where("votes >= least")
+        # The first and last words may stand alone, on a further diagonal.
+        .withColumn("start", F.greatest(F.col("low") - F.col("drift"), F.lit(0)))
+        .withColumn("length", F.col("high") + F.col("size") + F.col("drift") - F.col("start"))
     )
-    notice_labels = spark.createDataFrame([(i, label) for i, (_, label, _) in enumerate(notices)], "notice int, label string")
+    words = F.slice("words", (F.col("start") + 1).cast("int"), F.col("length").cast("int"))
+    spans = merged.join(scanned.where("size(places) > 0").select("doc_id", "words"), "doc_id").select("doc_id", "template", "start", words.alias("words"))
     notice_spans = (
-        scanned.select("doc_id", F.inline("copies"))
-        .join(F.broadcast(notice_labels), "notice")  # as large as the templates
-        .groupBy("doc_id", "notice", "label", "first_word")
+        _confirmed(spans, templates, named)
+        .groupBy("doc_id", "template", "first_word")
         .agg(F.max("coverage").alias("coverage"))
-        .select("doc_id", "label", F.lit(False).alias("exact"), "first_word", "coverage")
+        .join(about, "template")
+        .select("doc_id", "label", "exact", "first_word", "coverage")
     )
     return scanned.select("doc_id", "n_words"), phrase_spans.unionByName(notice_spans)
 

@@ -4,18 +4,20 @@ The words of each source are numbered through and cut into blocks. Every
 output shard draws how many blocks it takes from each source; the n-th block
 drawn from a source is found by a pseudorandom permutation of that source's
 blocks, a new one for each pass over the source. Joining drawn and existing
-blocks by number then gives the spans of text to take. The last shard evens
-out what chance left over, so every source yields its target to the word.
+blocks by number then gives the spans of text to take. How much a source
+yields is what the shards drew; only where that misses its target by more than
+a set share does a last shard take more, or the last draws count less.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +26,15 @@ from telesight.llm.tables import running_start, settled
 #: Words in a block, and blocks in an output shard.
 BLOCK_WORDS, SHARD_BLOCKS = 512, 4096
 
+#: Number of the shard that takes what the draws left open.
+LAST_SHARD = 1 << 40
+
+#: Share by which the words that a source yields may miss its target.
+MOST_OFF = 0.01
+
+#: Sources that a mix may have: their totals and draws are sent to every task, about 100 bytes each.
+MOST_SOURCES = 100_000
+
 #: Weights by the sources' order, repeating, and passes over a source at most.
 WEIGHTS, MOST_PASSES = (5, 2, 1), 3
 
@@ -73,34 +84,45 @@ def drawn_block(index: pd.Series, size: pd.Series, key: pd.Series) -> pd.Series:
     return pd.Series(permuted(index.to_numpy(), size.to_numpy(), key.to_numpy()))
 
 
-def _slots(sources: DataFrame, words: list[int], blocks: int, seed: int) -> DataFrame:
-    """One row for each block to take: shard, source and slot (the how-manieth block taken from the source)."""
-    spark, n_slots = sources.sparkSession, sum(words) // blocks + len(words)
-    shards = -(-n_slots // SHARD_BLOCKS)
-    chances = np.array(words, float) / max(1, sum(words))
+def drawn_counts(shard: int, blocks: int, chances: np.ndarray, seed: int) -> np.ndarray:
+    """How many of a shard's blocks come from each source."""
+    return np.random.default_rng([seed, shard]).multinomial(blocks, chances)
+
+
+def _draws(spark: SparkSession, wanted: list[float], block_words: int, seed: int) -> DataFrame:
+    """shard, source_no and the number of blocks that the shard draws from the source."""
+    n_blocks = round(sum(wanted) / block_words)
+    chances = np.array(wanted, float) / max(1.0, sum(wanted))
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shard = batch.column(0).to_numpy()
-            counts = [np.random.default_rng([seed, int(k)]).multinomial(SHARD_BLOCKS, chances) for k in shard]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.repeat(shard, len(words))),
-                    pa.array(np.tile(np.arange(len(words)), len(shard))),
-                    pa.array(np.concatenate(counts).astype(np.int64)),
-                ],
-                names=["shard", "source_no", "blocks"],
-            )
-
-    drawn = spark.range(shards).mapInArrow(draw, "shard long, source_no long, blocks long")
-    drawn = running_start(settled(drawn, "shard-draws"), "source_no", ["shard"], F.col("blocks"), "first")
-    rest = drawn.groupBy("source_no").agg(F.sum("blocks").alias("first")).select(
-        F.lit(shards).cast("long").alias("shard"), "source_no", F.lit(1 << 60).alias("blocks"), "first"
+            for shard in batch.column(0).to_pylist():
+                counts = drawn_counts(shard, min(SHARD_BLOCKS, n_blocks - shard * SHARD_BLOCKS), chances, seed)
+                drawn = counts.nonzero()[0]
+                columns = [pa.array(np.full(len(drawn), shard)), pa.array(drawn), pa.array(counts[drawn].astype(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, names=["shard", "source_no", "blocks"])
+
+    return settled(spark.range(-(-n_blocks // SHARD_BLOCKS)).mapInArrow(draw, "shard long, source_no long, blocks long"), "shard-draws")
+
+
+def words_to_take(drawn: int, target: float, size: int) -> int:
+    """The words that a source yields: those drawn, brought near its target, and not beyond what its passes hold."""
+    least, most = math.ceil((1 - MOST_OFF) * target), math.floor((1 + MOST_OFF) * target)
+    return min(max(min(drawn, most), least), MOST_PASSES * size)
+
+
+def _slots(sources: DataFrame, drawn: DataFrame) -> DataFrame:
+    """One row for each block to take: shard, source and slot (the how-manieth block taken from the source)."""
+    drawn = running_start(drawn, "source_no", ["shard"], F.col("blocks"), "first")
+    ends = drawn.groupBy("source_no").agg(F.sum("blocks").alias("first"))
+    # What the draws leave open, short blocks at a source's end included, goes to one more shard.
+    rest = F.broadcast(sources).join(ends, "source_no", "left").select(
+        F.lit(LAST_SHARD).alias("shard"), "source_no", F.lit(1 << 60).alias("blocks"), F.coalesce("first", F.lit(0)).alias("first"),
     )
     return (
         drawn.select(rest.columns)
         .unionByName(rest)
-        .join(F.broadcast(sources), "source_no")  # one row per source
+        .join(F.broadcast(sources), "source_no")  # MOST_SOURCES rows at most
         .withColumn("last", F.least(F.col("first") + F.col("blocks"), F.col("slots")) - 1)
         .where("last >= first")
         .withColumn("slot", F.explode(F.sequence("first", "last")))
@@ -115,17 +137,23 @@ def mix_sources(documents: DataFrame, block_words: int = BLOCK_WORDS, seed: int
     characters other than ASCII white space; a null text has none. Sources are
     weighed in code-point order, a null source last. Returns the documents
     (doc_id, size, source_size, target) and the spans taken (shard, slot,
-    doc_id, first_word, n_words). The same input gives the same mix. The
-    sources' totals pass through the driver, one row each.
+    doc_id, first_word, n_words). The same input and seed give the same mix. The
+    sources' totals pass through the driver, one row each; ValueError if there
+    are more than MOST_SOURCES. Rows that repeat a doc_id are documents of their
+    own in the sizes, but reruns may swap their words. An empty table gives empty ones.
     """
     spark = documents.sparkSession
     size = F.coalesce(F.size(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")), F.lit(0)).cast("long")
     sized = settled(documents.select(F.col("doc_id").cast("long"), "source", size.alias("size")), "document-sizes")
-    totals = {r["source"]: r["n"] for r in sized.groupBy("source").agg(F.sum("size").alias("n")).collect()}
+    totals = {r["source"]: r["n"] for r in sized.groupBy("source").agg(F.sum("size").alias("n")).limit(MOST_SOURCES + 1).collect()}
+    if len(totals) > MOST_SOURCES:
+        raise ValueError(f"over {MOST_SOURCES} sources; group them into fewer before mixing")
     names = sorted(s for s in totals if s is not None) + [None] * (None in totals)
     sizes = [totals[s] for s in names]
     wanted = targets(sizes)
-    words = [min(round(t), MOST_PASSES * n) for t, n in zip(wanted, sizes, strict=True)]
+    draws = _draws(spark, wanted, block_words, seed)
+    blocks = {r["source_no"]: r["n"] for r in draws.groupBy("source_no").agg(F.sum("blocks").alias("n")).collect()}
+    words = [words_to_take(blocks.get(i, 0) * block_words, t, n) for i, (t, n) in enumerate(zip(wanted, sizes, strict=True))]
     rows = []
     for i, (name, n, target, take) in enumerate(zip(names, sizes, wanted, words, strict=True)):
         passes, rest = divmod(take, n) if n else (0, 0)
@@ -147,7 +175,7 @@ def mix_sources(documents: DataFrame, block_words: int = BLOCK_WORDS, seed: int
     )
     turn = F.floor(F.col("slot") / (F.col("whole") + 1))
     drawn = (
-        _slots(sources, words, block_words, seed)
+        _slots(sources, draws)
         .withColumns({"turn": turn, "index": F.col("slot") % (F.col("whole") + 1)})
         .withColumn("block", drawn_block(F.least("index", F.greatest(F.col("whole") - 1, F.lit(0))), F.greatest("whole", F.lit(1)), F.col("source_no") * 1009 + F.col("turn") + seed))
         .withColumn("block", F.when(F.col("index") == F.col("whole"), F.col("whole")).otherwise(F.col("block")))
@@ -184,9 +212,9 @@ def taken_texts(text: pd.Series, spans: pd.Series) -> pd.Series:
     return pd.Series([cut(t, s) for t, s in zip(text, spans, strict=True)])
 
 
-def mixed_documents(documents: DataFrame) -> DataFrame:
+def mixed_documents(documents: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The mix as documents: each run of words taken is a row with its document's other columns."""
-    spans = mix_sources(documents)[1].groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "n_words")).alias("_spans"))
-    return (
-        documents.join(spans, "doc_id").withColumn("text", F.explode(taken_texts("text", "_spans"))).select(*documents.columns)
-    )
+    spans = mix_sources(documents, block_words)[1].groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "n_words")).alias("spans"))
+    taken = documents.alias("d").join(spans.alias("s"), "doc_id")
+    text = F.explode(taken_texts("d.text", "s.spans")).alias("text")
+    return taken.select(*(text if c == "text" else F.col(f"d.`{c}`") for c in documents.columns))

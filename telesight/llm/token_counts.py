@@ -20,35 +20,38 @@ from telesight.llm.tokenizing import tokenizer_definition, word_encoder
 CACHE_SCHEMA = "digest binary, tokenizer string, n_tokens long"
 
 
+def content_digest(text: str | None, squeeze: bool) -> bytes:
+    """The digest that a text's count is kept under; ``squeeze``: white space only separates words."""
+    content = (text or "").encode()
+    if squeeze:
+        content = b" ".join(filter(None, content.replace(b"\n", b" ").split(b" ")))
+    return hashlib.blake2b(content, digest_size=16).digest()
+
+
 def _digests(documents: DataFrame, squeeze: bool) -> DataFrame:
-    """doc_id, n_bytes and the digest of each text; ``squeeze``: white space only separates words."""
+    """doc_id, n_bytes and the digest of each text."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [(t.as_py() or "").encode() for t in batch.column(1)]
-            contents = (b" ".join(t.replace(b"\n", b" ").split(b" ")) for t in texts) if squeeze else texts
+            texts = batch.column(1).to_pylist()
+            lengths, digests = [len((t or "").encode()) for t in texts], [content_digest(t, squeeze) for t in texts]
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array([len(t) for t in texts], pa.int64()),
-                    pa.array([hashlib.blake2b(c, digest_size=16).digest() for c in contents], pa.binary()),
-                ],
-                names=["doc_id", "n_bytes", "digest"],
+                [batch.column(0), pa.array(lengths, pa.int64()), pa.array(digests, pa.binary())], names=["doc_id", "n_bytes", "digest"]
             )
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        digest, "doc_id long, n_bytes long, digest binary"
-    )
+    return documents.mapInArrow(digest, "doc_id long, n_bytes long, digest binary")
 
 
-def _encode(texts: DataFrame, definition: str) -> DataFrame:
-    """digest and n_tokens of each row's text."""
+def _encode(texts: DataFrame, definition: str, squeeze: bool) -> DataFrame:
+    """digest and n_tokens of each row's text, if the text has the row's digest: rows that repeat a doc_id may hold another."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(definition)
         for batch in batches:
-            counts = [len(encoder.encode(t.as_py() or "")) // 4 for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], names=["digest", "n_tokens"])
+            rows = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
+            counts = [(d, len(encoder.encode(t or "")) // 4) for d, t in rows if content_digest(t, squeeze) == d]
+            digests, tokens = zip(*counts, strict=True) if counts else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array(tokens, pa.int64())], names=["digest", "n_tokens"])
 
     return texts.select("digest", "text").mapInArrow(encode, "digest binary, n_tokens long")
 
@@ -56,12 +59,15 @@ def _encode(texts: DataFrame, definition: str) -> DataFrame:
 def count_tokens(documents: DataFrame, tokenizer_path: str, cache_path: str) -> DataFrame:
     """doc_id, n_bytes and n_tokens of every document; a null text counts as empty.
 
-    Needs a unique doc_id and text; other columns are ignored. ``cache_path``
+    Needs doc_id and text; other columns are ignored. Rows without a doc_id are
+    left out, rows that repeat one are counted each by its own text, and an
+    empty table gives an empty result. ``cache_path``
     is a folder that all executors reach; it may not exist yet. One writer at
     a time: two runs at once may both append the same content, which costs
     space but changes no count.
     """
     spark = documents.sparkSession
+    documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     definition = tokenizer_definition(tokenizer_path)
     version = hashlib.sha256(definition.encode()).hexdigest()
     squeeze = not word_encoder(definition).keeps_spaces
@@ -72,9 +78,9 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, cache_path: str) ->
     misses = (
         digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).join(cached, "digest", "left_anti")
     )
-    found = documents.select(F.col("doc_id").cast("long"), "text").join(misses, "doc_id")
+    found = documents.join(misses, "doc_id")
     (
-        _encode(found, definition)
+        _encode(found, definition, squeeze)
         .select("digest", F.lit(version).alias("tokenizer"), "n_tokens")
         .write.mode("append")
         .parquet(cache_path)

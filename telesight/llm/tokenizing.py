@@ -11,13 +11,14 @@ from __future__ import annotations
 import os
 import re
 import struct
+import sys
 from functools import lru_cache
 from pathlib import Path
 
 from tokenizers import Tokenizer
 
-#: Encoded words that a worker keeps before it starts afresh; about 200 MB.
-MOST_WORDS = 800_000
+#: Bytes that a worker's encoded words may take before it starts afresh, and what a word takes besides its text and ids.
+MOST_BYTES, BYTES_PER_WORD = 200 << 20, 100
 
 #: A space between two characters that are not white space.
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -66,6 +67,7 @@ class WordEncoder:
         #: Whether a space leaves a mark in the ids; if not, white space only separates words.
         self.keeps_spaces = bool(self._whole(" "))
         self.words: dict[str, bytes] = {}
+        self.held = 0  # bytes that the words take
         self.letters = Letters(self.tokenizer)
         self.space = splitter.pre_tokenize_str(" a")[0][0][:-1] if self.by_word and self.keeps_spaces else ""
         self.tails: dict[str, bytes] = {}
@@ -99,16 +101,18 @@ class WordEncoder:
         return struct.pack(f"<{len(ids)}I", *ids) + (self.tails[tail] if tail else b"")
 
     def _learn(self, words: list[str]) -> None:
-        missing = set(words).difference(self.words)
-        if len(self.words) + len(missing) > MOST_WORDS:
+        if self.held > MOST_BYTES:
             self.words.clear()
-            missing = set(words)
+            self.tails.clear()
+            self.held = 0
+        missing = set(words).difference(self.words)
         space = " " if self.keeps_spaces else ""
         for w in missing:
             if self.keeps_spaces and w[:1] == "\n":  # the first word of a line
                 self.words[w] = self.newline + self._word(w[1:], "")
             else:
                 self.words[w] = self._word(w, space)
+            self.held += sys.getsizeof(w) + sys.getsizeof(self.words[w]) + BYTES_PER_WORD
 
     def encode(self, text: str) -> bytes:
         """The ids of one text."""

@@ -15,18 +15,25 @@ import html
 import json
 import re
 import uuid
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
+from email.message import Message
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 RECORDS = "record_id string, refers_to string, target_uri string, warc_type string, block_digest string, text string, record binary"
 
-#: What is not text, what ends a line, and any other markup.
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.I | re.S)
-BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|blockquote|pre)\b[^>]*>", re.I)
-MARKUP = re.compile(r"<[!/?a-z][^>]*>", re.I)
-TITLE, LINK = re.compile(r"<title[^>]*>(.*?)</title", re.I | re.S), re.compile(r"""<a\s[^>]*?href\s*=\s*["']?([^"'\s>]+)""", re.I)
+#: Elements whose content is not text, and tags that end a line.
+HIDDEN = {"script", "style", "noscript", "template", "title"}
+BREAKS = set("p div br li ul ol h1 h2 h3 h4 h5 h6 tr table article section nav header footer blockquote pre title".split())
+
+#: What begins a comment, a tag or a declaration, and where an anchor leads.
+OPENING = re.compile(r"<(?:!--|(/?)([a-z][a-z0-9]*)|[!?/])", re.I | re.A)
+HREF = re.compile(r"""\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^"'\s]+))""", re.I)
+
+#: Bytes that a compressed payload may unpack to.
+MOST_PAYLOAD = 256 << 20
 
 
 def digest(content: bytes) -> str:
@@ -40,44 +47,135 @@ def write_record(headers: dict[str, str], block: bytes) -> bytes:
     return "".join(["WARC/1.0\r\n", *(f"{k}: {v}\r\n" for k, v in named.items()), "\r\n"]).encode() + block + b"\r\n\r\n"
 
 
-def read_record(record: bytes) -> tuple[dict[str, str], bytes]:
-    """The headers and block of a WARC record."""
-    head, _, rest = record.partition(b"\r\n\r\n")
-    headers = dict(line.split(": ", 1) for line in head.decode("utf-8", "replace").split("\r\n")[1:] if ": " in line)
-    return headers, rest[: int(headers.get("Content-Length", len(rest)))]
+def read_headers(lines: list[str]) -> Message:
+    """Header lines as a message: names in any case, repeated ones kept, continued lines joined."""
+    headers: list[list[str]] = []
+    for line in lines:
+        name, colon, value = line.partition(":")
+        if line[:1] in (" ", "\t") and headers:
+            headers[-1][1] += f" {line.strip()}"
+        elif colon:
+            headers.append([name.strip(), value.strip()])
+    message = Message()
+    for name, value in headers:
+        message[name] = value
+    return message
 
 
-def page_text(page: str) -> str:
-    """A page's visible text, one line per block, without empty lines."""
-    text = html.unescape(MARKUP.sub("", BREAKS.sub("\n", HIDDEN.sub(" ", page))))
-    return "\n".join(line for raw in text.split("\n") if (line := " ".join(raw.split())))
+def read_record(record: bytes) -> tuple[Message, bytes]:
+    """The headers and block of a WARC record; ValueError if it is not a whole one."""
+    head, _, rest = record.partition(b"\r\n\r\n")
+    version, *lines = head.decode("utf-8", "replace").split("\r\n")
+    if not version.startswith("WARC/"):
+        raise ValueError("no WARC version line")
+    headers = read_headers(lines)
+    length = headers.get("Content-Length", "")
+    if not (length.isascii() and length.isdigit()):
+        raise ValueError("Content-Length is no number")
+    if len(length) > 18 or int(length) > len(rest):
+        raise ValueError("shorter than its Content-Length")
+    return headers, rest[: int(length)]
+
+
+def without_chunks(body: bytes) -> bytes:
+    """A chunked body's content. Archives often keep the header but store the content itself, which stays as it is."""
+    parts, at = [], 0
+    while size := re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n").match(body, at):
+        n = int(size[1], 16)
+        parts.append(body[size.end() : size.end() + n])
+        at = size.end() + n + 2
+        if not n:
+            break
+    return b"".join(parts) if parts else body
+
+
+def unpacked(body: bytes, encoding: str) -> bytes:
+    """A payload without its content encoding; ValueError if that can't be undone."""
+    for name in reversed([e.strip().lower() for e in encoding.split(",")]):
+        if name in ("", "identity", "utf-8"):
+            continue
+        if name not in ("gzip", "x-gzip", "deflate"):
+            raise ValueError(f"unknown Content-Encoding {name}")
+        packed = body[:2] == b"\x1f\x8b" or (body[:1] == b"\x78" and int.from_bytes(body[:2]) % 31 == 0)
+        if not packed and name != "deflate":
+            continue  # stored without its compression
+        unpack = zlib.decompressobj(47 if packed else -15)
+        try:
+            body = unpack.decompress(body, MOST_PAYLOAD)
+        except zlib.error as damaged:
+            raise ValueError("damaged compressed payload") from damaged
+        if unpack.unconsumed_tail:
+            raise ValueError("payload unpacks to too many bytes")
+    return body
+
+
+def read_page(page: str) -> tuple[str | None, list[str], str]:
+    """A page's title, links and visible text, one line per block, without empty lines.
+
+    One forward pass: what has no end in the rest of the page is not looked for
+    again, so the time grows with the page's length only.
+    """
+    title, links, parts, at, endless = None, [], [], 0, set()
+    while mark := OPENING.search(page, at):
+        parts.append(page[at : mark.start()])
+        stop = page.find(">", mark.end())
+        if stop < 0:  # no tag ends any more
+            at = mark.start()
+            break
+        name, at = (mark[2] or "").lower(), stop + 1
+        if mark[0] == "<!--" and "<!--" not in endless:
+            end = page.find("-->", mark.end())
+            if end < 0:
+                endless.add("<!--")
+            else:
+                at = end + 3
+        elif name == "a" and not mark[1] and (link := HREF.search(page, mark.end(), stop)):
+            links.append(html.unescape(next(x for x in link.groups() if x is not None)))
+        elif name in HIDDEN and not mark[1] and name not in endless:
+            end = re.compile(rf"</{name}\s*>", re.I | re.A).search(page, at)
+            if end is None:
+                endless.add(name)
+            else:
+                if name == "title" and title is None:
+                    title = html.unescape(page[at : end.start()]).strip()
+                at = end.end()
+                parts.append(" ")
+        if name in BREAKS:
+            parts.append("\n")
+    parts.append(page[at:])
+    lines = (" ".join(line.split()) for line in html.unescape("".join(parts)).split("\n"))
+    return title, links, "\n".join(filter(None, lines))
 
 
 def derive(record: bytes) -> list[tuple]:
-    """The metadata and conversion records of one response record."""
+    """The metadata and conversion records of a response record; none of other records; ValueError if it can't be read."""
     source, block = read_record(record)
+    if source.get("WARC-Type", "").lower() != "response":
+        return []
     head, _, payload = block.partition(b"\r\n\r\n")
     status, *lines = head.decode("utf-8", "replace").split("\r\n")
-    http = {k.strip(): v.strip() for k, _, v in (line.partition(":") for line in lines) if k}
-    kind = next((v for k, v in http.items() if k.lower() == "content-type"), "")
-    charset = re.search(r"charset=[\"']?([\w-]+)", kind, re.I)
+    http = read_headers(lines)
+    if "chunked" in http.get("Transfer-Encoding", "").lower():
+        payload = without_chunks(payload)
+    content = unpacked(payload, ",".join(http.get_all("Content-Encoding", [])))
+    charset = re.search(r"charset=[\"']?([\w-]+)", http.get("Content-Type", ""), re.I)
     try:
-        page = payload.decode(charset[1] if charset else "utf-8", "replace")
-    except LookupError:  # a charset that does not exist
-        page = payload.decode("utf-8", "replace")
+        page = content.decode(charset[1] if charset else "utf-8", "replace")
+    except (LookupError, UnicodeError):  # a charset that does not exist or is no text encoding
+        page = content.decode("utf-8", "replace")
     source_id = source.get("WARC-Record-ID", "")
     ids = {t: uuid.uuid5(uuid.NAMESPACE_URL, f"{source_id} {t}").urn for t in ("metadata", "conversion")}
-    title = TITLE.search(page)
+    title, links, text = read_page(page)
     about = {
-        "Source-Headers": source,
+        "Source-Headers": source.items(),
         "HTTP-Status": status,
-        "HTTP-Headers": http,
-        "Title": html.unescape(title[1]).strip() if title else None,
-        "Links": [html.unescape(x) for x in LINK.findall(page)],
+        "HTTP-Headers": http.items(),
+        "Title": title,
+        "Links": links,
     }
     contents = {
         "metadata": ("application/json", json.dumps(about, ensure_ascii=False)),
-        "conversion": ("text/plain; charset=utf-8", page_text(page)),
+        "conversion": ("text/plain; charset=utf-8", text),
     }
     out = []
     for warc_type, (content_type, text) in contents.items():
@@ -98,21 +196,48 @@ def derive(record: bytes) -> list[tuple]:
     return out
 
 
+def _rows(responses: DataFrame, rows_of: Callable[[bytes], list[tuple]], schema: str) -> DataFrame:
+    """The rows that ``rows_of`` gives for every record that is neither null nor empty."""
+    fields = [field.split() for field in schema.split(", ")]
+    names, types = [name for name, _ in fields], [pa.binary() if kind == "binary" else pa.string() for _, kind in fields]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [row for record in batch.column(0) if record.as_py() for row in rows_of(record.as_py())]
+            columns = list(zip(*rows, strict=True)) or [()] * len(types)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
+
+    return responses.select("record").mapInArrow(run, schema)
+
+
 def derived_records(responses: DataFrame) -> DataFrame:
     """The metadata and conversion record of every response record.
 
     Needs ``record``, a whole WARC record as bytes; other columns are ignored.
-    Null and empty records give nothing. Repeated records give repeated
-    results. WARC-Payload-Digest is the source's; if it has none, it is
-    computed from the source's payload.
+    Null and empty records, records of other types and an empty table give
+    nothing, nor do records that can't be read: ``unreadable_records`` lists
+    those. Repeated records give repeated results. WARC-Payload-Digest is the
+    source's; if it has none, it is computed from the source's payload, without
+    chunks but compressed as it was sent.
     """
-    types = [pa.string()] * 6 + [pa.binary()]
-    names = [field.split()[0] for field in RECORDS.split(", ")]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [row for record in batch.column(0) if record.as_py() for row in derive(record.as_py())]
-            columns = list(zip(*rows, strict=True)) or [()] * len(types)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
+    def derived(record: bytes) -> list[tuple]:
+        try:
+            return derive(record)
+        except ValueError:
+            return []
+
+    return _rows(responses, derived, RECORDS)
+
+
+def unreadable_records(responses: DataFrame) -> DataFrame:
+    """record and problem of every record from which nothing could be derived because it can't be read."""
+
+    def problem(record: bytes) -> list[tuple]:
+        try:
+            derive(record)
+        except ValueError as found:
+            return [(record, str(found))]
+        return []
 
-    return responses.select("record").mapInArrow(run, RECORDS)
+    return _rows(responses, problem, "record binary, problem string")

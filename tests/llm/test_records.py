@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
+import json
 import random
+import time
+import zlib
 
 from telesight.llm import chat_format, warc_derivatives
 
@@ -47,3 +51,52 @@ def test_derived_records_refer_to_their_response(spark):
         assert named["WARC-Refers-To"] == "<urn:a>" and named["WARC-Payload-Digest"] == "sha1:X"
         assert content == r.text.encode() and named["WARC-Block-Digest"] == warc_derivatives.digest(content)
     assert warc_derivatives.read_record(bytes(rows["metadata"].record))[0]["WARC-Concurrent-To"] == rows["conversion"].record_id
+
+
+def response(http: str, body: bytes, name: str = "WARC-Record-ID") -> bytes:
+    block = f"HTTP/1.1 200 OK\r\n{http}\r\n".encode() + body
+    return warc_derivatives.write_record({"WARC-Type": "response", name: "<urn:a>"}, block)
+
+
+def test_payloads_are_unpacked_and_repeated_headers_kept():
+    page = "<title>T</title><p>Grüße</p><a class=x href='/y?a=1&amp;b=2'>z</a>".encode()
+    chunked = b"5;x=1\r\n" + page[:5] + b"\r\n" + f"{len(page) - 5:x}\r\n".encode() + page[5:] + b"\r\n0\r\n\r\n"
+    cases = [
+        ("", page),
+        ("content-encoding: gzip\r\n", gzip.compress(page)),
+        ("Content-Encoding: gzip\r\n", page),  # stored without its compression
+        ("Content-Encoding: deflate\r\n", zlib.compress(page)),
+        ("Content-Encoding: deflate\r\n", zlib.compress(page, wbits=-15)),
+        ("Transfer-Encoding: chunked\r\n", chunked),
+        ("Transfer-Encoding: chunked\r\n", page),
+    ]
+    for http, body in cases:
+        metadata, conversion = warc_derivatives.derive(response(f"Set-Cookie: a\r\nSet-Cookie: b\r\n{http}", body, "warc-record-id"))
+        about = json.loads(metadata[5])
+        assert conversion[5] == "Grüße\nz" and about["Title"] == "T" and about["Links"] == ["/y?a=1&b=2"]
+        assert metadata[1] == "<urn:a>" and about["HTTP-Headers"][:2] == [["Set-Cookie", "a"], ["Set-Cookie", "b"]]
+
+
+def test_unreadable_records_are_set_apart(spark):
+    good = response("", b"<p>x</p>")
+    damaged = response("Content-Encoding: gzip\r\n", b"\x1f\x8b" + b"\xff" * 20)
+    bad = {
+        b"no archive": "no WARC version line",
+        good.replace(b"Content-Length: ", b"Content-Length: x"): "Content-Length is no number",
+        good[:-9]: "shorter than its Content-Length",
+        damaged: "damaged compressed payload",
+        response("Content-Encoding: br\r\n", b"x"): "unknown Content-Encoding br",
+    }
+    other = warc_derivatives.write_record({"WARC-Type": "request"}, b"GET / HTTP/1.1\r\n\r\n")
+    records = spark.createDataFrame([(r, 1) for r in (*bad, good, other, None, b"")], "record binary, text int")
+    assert warc_derivatives.derived_records(records).count() == 2
+    assert {bytes(r.record): r.problem for r in warc_derivatives.unreadable_records(records).collect()} == bad
+    assert warc_derivatives.derived_records(records.limit(0)).count() == 0
+
+
+def test_pages_without_ends_take_linear_time():
+    began = time.monotonic()
+    for part in ("<title>", "<script>", "<!--", "<a ", "<a href='", "<", "</script", "<a href="):
+        warc_derivatives.read_page(part * 200_000)
+    assert time.monotonic() - began < 20
+    assert warc_derivatives.read_page("a < b<br>c<script>x</SCRIPT >d<!-- <p> -->e<style>f")[2] == "a < b\nc d" + "ef"
