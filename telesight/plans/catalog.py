@@ -18,7 +18,7 @@ from telesight.functions import address, ratios
 from telesight.functions.address import ADDRESS_FORMAT_PATTERN, postcode, street_part
 from telesight.functions.ratios import percent_text, safe_ratio
 from telesight.operators import aggregates, joins, ranking, rows, sketches
-from telesight.plans import delivery_job, product_offers, reports, sales_history
+from telesight.plans import dashboard, delivery_job, product_offers, reports, sales_history
 from telesight.quality import listings, suites
 from telesight.quality.rules import findings, foreign_key
 from telesight.sources.csv_files import read_single_csv, write_single_csv
@@ -212,6 +212,16 @@ def monthly_department_sales(spark: SparkSession, folder: str) -> DataFrame:
     return sales_history.monthly_department_sales(read_table(spark, folder, "csv_drops"))
 
 
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the companies that first bought in a month, how many bought again in each month after."""
+    return sales_history.customer_retention(read_table(spark, folder, "csv_drops"))
+
+
+def sales_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's units sold as known at every month end, and the change since the month end before."""
+    return sales_history.sales_restatements(read_table(spark, folder, "csv_drops"))
+
+
 def delivered_reports_run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Take all delivered files through to the six reports; returns the rows of every table kept on the way."""
     root = root or new_scratch_dir(spark, "delivered")
@@ -476,3 +486,13 @@ def employee_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 def address_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per profile: postcode, street part and whether the address layout is valid."""
     return reports.address_audit(read_table(spark, folder, "staff_profile"))
+
+
+def sales_dashboard_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Units, companies and callers by country, department and product, with every subtotal."""
+    return dashboard.dashboard_totals(read_table(spark, folder, "telesales"), read_table(spark, folder, "staff_calls"))
+
+
+def same_person_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Employee ids that appear to belong to one person."""
+    return reports.same_person_ids(read_table(spark, folder, "staff_profile"))

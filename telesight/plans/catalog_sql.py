@@ -368,6 +368,24 @@ SELECT country, area, product_sold, total_quantity, CAST(rnk AS INTEGER) AS rank
 ) WHERE rnk <= 3
 """
 
+SALES_DASHBOARD_TOTALS_SQL = """
+SELECT t.country, c.area, t.product_sold,
+       grouping(t.country) = 1 AS all_countries, grouping(c.area) = 1 AS all_areas, grouping(t.product_sold) = 1 AS all_products,
+       CAST(sum(t.quantity) AS BIGINT) AS total_quantity, count(DISTINCT t.company) AS companies, count(DISTINCT t.caller_id) AS callers
+FROM telesales t JOIN staff_calls c ON t.caller_id = c.id
+GROUP BY CUBE (t.country, c.area, t.product_sold)
+"""
+
+SAME_PERSON_IDS_SQL = """
+WITH RECURSIVE keyed AS (
+  SELECT DISTINCT id, translate(trim(name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS n,
+         translate(trim(address, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS a
+  FROM staff_profile WHERE id IS NOT NULL AND trim(name, ' ') != '' AND trim(address, ' ') != ''
+), links AS (SELECT DISTINCT x.id AS one, y.id AS other FROM keyed x JOIN keyed y ON x.n = y.n AND x.a = y.a WHERE x.id != y.id),
+reached AS (SELECT one, other FROM links UNION SELECT r.one, l.other FROM reached r JOIN links l ON r.other = l.one)
+SELECT one AS id, min(least(one, other)) AS person_id FROM reached GROUP BY one
+"""
+
 REPORT_COUNTRY_LEADERS_SQL = """
 SELECT country, name, total_quantity FROM (
   SELECT *, rank() OVER (PARTITION BY country ORDER BY total_quantity DESC NULLS LAST) AS rnk
@@ -465,4 +483,6 @@ CATALOG_SQL = {
     "orphan_sales_by_country": ORPHAN_SALES_BY_COUNTRY_SQL,
     "employee_scorecard": EMPLOYEE_SCORECARD_SQL,
     "address_audit": ADDRESS_AUDIT_SQL,
+    "sales_dashboard_totals": SALES_DASHBOARD_TOTALS_SQL,
+    "same_person_ids": SAME_PERSON_IDS_SQL,
 }

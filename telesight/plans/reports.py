@@ -28,6 +28,7 @@ from telesight.functions.address import (
     street_part,
 )
 from telesight.functions.ratios import percent_text, round_amount, safe_ratio
+from telesight.operators.groups import linked_groups
 from telesight.operators.joins import join_anti, join_lookup, join_mapped_key, join_shared_key
 from telesight.operators.ranking import group_leaders, top_k, top_n_by_total, top_n_per_group
 from telesight.operators.rows import filter_equals
@@ -270,3 +271,13 @@ def address_audit(staff_profile: DataFrame) -> DataFrame:
         street_part("address").alias("street_address"),
         has_address_format("address").alias("format_ok"),
     )
+
+
+def same_person_ids(profiles: DataFrame) -> DataFrame:
+    """Ids that share a name and address with another id, directly or over others, with the smallest of them as ``person_id``.
+
+    Names and addresses compare without spaces at their ends and without
+    regard to the case of A to Z. Missing or blank ones link nothing.
+    """
+    plain = lambda c: F.nullif(F.trim(F.translate(c, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")), F.lit("")).alias(c)
+    return linked_groups(profiles.select("id", plain("name"), plain("address")), "id", ["name", "address"], "person_id")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telesight.operators.history import validity_stretches, value_on_date
-from telesight.sources.deliveries import accepted, business_date, current_rows, newest_row_per_id
+from telesight.sources.deliveries import accepted, business_date, current_from_month_end, current_rows, newest_row_per_id, typed_rows
 
 
 def first_of_month(date: str) -> Column:
@@ -60,3 +60,45 @@ def monthly_department_sales(drops: DataFrame) -> DataFrame:
         "month", "area", "quantity",
         F.when(F.col("_before.month") == F.add_months("month", -1), F.col("quantity") - F.col("_before.quantity")).alias("change"),
     )
+
+
+def customer_retention(drops: DataFrame) -> DataFrame:
+    """Of the companies that first bought in a month (their ``cohort``), how many are ``active`` in each month since.
+
+    A company is active in a month with a sale of a quantity above 0. Months
+    without activity are listed with 0, up to the last month in which any
+    company is active.
+    """
+    bought = dated_sales(drops, ["company", "quantity"]).where((F.col("quantity") > 0) & F.col("company").isNotNull())
+    # A company has at most one entry per calendar month, however often it buys.
+    months = bought.groupBy("company").agg(F.collect_set(first_of_month("business_date")).alias("months"))
+    active = months.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month")).groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active"))
+    # From here on there is one row per pair of months.
+    last = F.max("month").over(Window.partitionBy(F.lit(1)))
+    cohorts = active.withColumn("_last", last).where("cohort = month").select(
+        "cohort", F.explode(F.sequence("cohort", "_last", F.expr("INTERVAL 1 MONTH"))).alias("month"), F.col("active").alias("cohort_size")
+    )
+    return cohorts.join(active, ["cohort", "month"], "left").fillna(0, ["active"])
+
+
+def sales_restatements(drops: DataFrame) -> DataFrame:
+    """How many units each month had sold as known at every month end, and how much that changed since the month end before.
+
+    A delivery counts from the end of the month (UTC) in which it arrives until
+    a later one replaces its file. Each sale id is first reduced to one row per
+    span of month ends, so an id that fills many lines costs no more than the
+    pairs of months.
+    """
+    spans, last = current_from_month_end(drops, "telesales")
+    rows = accepted(typed_rows(drops.join(spans, ["file_name", "drop_id"]), "telesales", ["quantity"], keep=["known_from", "known_until"]))
+    newest = F.max(F.struct("file_name", "line_no", "quantity")).alias("newest")
+    per_span = rows.groupBy("id", "known_from", "known_until").agg(newest)
+    until = F.coalesce(F.col("known_until") - 1, F.lit(last).cast("int"))
+    known = per_span.select("id", "newest", F.explode(F.sequence("known_from", until)).alias("known"))
+    sales = _dated(known.groupBy("id", "known").agg(F.max("newest").alias("newest")).select("known", "newest.*"))
+    monthly = sales.groupBy("known", first_of_month("business_date").alias("month")).agg(F.sum("quantity").alias("quantity"))
+    before = F.lag(F.struct("known", "quantity")).over(Window.partitionBy("month").orderBy("known"))
+    return monthly.withColumn("_before", before).select(
+        F.last_day(F.make_date(F.floor(F.col("known") / 12).cast("int"), F.col("known") % 12 + 1, F.lit(1))).alias("known_by"), "month", "quantity",
+        F.when(F.col("_before.known") == F.col("known") - 1, F.col("quantity") - F.col("_before.quantity")).alias("restated"),
+    )

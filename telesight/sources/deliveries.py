@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from telesight.functions.columns import as_column
 from telesight.functions.csv_line import LAYOUTS, line_problems, parsed_columns, split_fields, without_carriage_return
@@ -112,8 +113,12 @@ def current_rows(drops: DataFrame, dataset: str, columns: Sequence[str] | None =
     named in ``keep``, ``id``, the dataset's other ``columns`` (default: all)
     and ``malformed``.
     """
+    return typed_rows(latest_deliveries(drops.where(F.col("dataset") == F.lit(dataset))), dataset, columns, keep)
+
+
+def typed_rows(lines: DataFrame, dataset: str, columns: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Every given data line as a typed row, with the columns that ``current_rows`` has."""
     wanted = [field.name for field in LAYOUTS[dataset] if field.name != "id" and (columns is None or field.name in columns)]
-    lines = latest_deliveries(drops.where(F.col("dataset") == F.lit(dataset)))
     rows = parse_delivered(lines, dataset, keep=["file_name", *keep])
     # Filters aren't moved across this step. Spark would otherwise put the whole parsing of a line into a filter,
     # once for every column that the filter looks at.
@@ -166,3 +171,22 @@ def malformed_lines(drops: DataFrame) -> DataFrame:
         F.explode(found).alias("problem"),
     )
     return exploded.select("drop_id", "dataset", "file_name", "line_no", "problem", "fields", "line")
+
+
+def current_from_month_end(drops: DataFrame, dataset: str) -> tuple[DataFrame, int | None]:
+    """At which month ends a delivery was the latest of its file; months are numbered from year 0, in UTC.
+
+    Returns ``file_name``, ``drop_id``, ``known_from`` and ``known_until`` (the
+    first month end at which a later delivery counts, NULL for none) of the
+    deliveries that were ever current, and the month of the last delivery
+    (None without deliveries).
+    """
+    arrived = F.col("delivered_at")
+    if drops.schema["delivered_at"].dataType == T.TimestampType():
+        arrived = F.to_utc_timestamp(arrived, F.current_timezone())
+    deliveries = drops.where(F.col("dataset") == F.lit(dataset)).groupBy("file_name", "drop_id").agg(F.max("delivered_at").alias("delivered_at"))
+    months = deliveries.withColumn("known_from", 12 * F.year(arrived) + F.month(arrived) - 1)
+    in_order = Window.partitionBy("file_name").orderBy("delivered_at", "drop_id")
+    spans = months.withColumn("known_until", F.lead("known_from").over(in_order)).drop("delivered_at")
+    last = months.agg(F.max("known_from")).first()[0]
+    return spans.where("known_until IS NULL OR known_until > known_from"), last

@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from telesight.operators.history import validity_stretches, value_on_date
 from telesight.plans import delivery_job, sales_history
-from telesight.sources.tables import CSV_DROPS_SCHEMA
+from telesight.sources.tables import CSV_DROPS_SCHEMA, read_table
 
 HEADERS = {
     "staff_calls": "id,area,calls_made,calls_successful",
@@ -94,6 +95,49 @@ def test_sales_count_for_the_department_of_their_day(spark):
     }
 
 
+def test_companies_that_come_back(spark):
+    # Made-up sales: c returns in April, d in no month, e only sends goods back; March has no buyers.
+    sold = lambda drop_id, day, *sales: delivery(drop_id, "telesales", day, [f"{i},1,{company},r,30,NL,Desk,{n}" for i, company, n in sales])
+    files = (
+        sold(1, "20260105", (1, "c", 2), (2, "c", 1), (3, "d", 1), (4, "e", -1), (5, "", 9)),
+        sold(2, "20260220", (6, "f", 1), (7, "d", 0)),
+        sold(3, "20260401", (8, "c", 1), (9, "f", 3), (10, "g", 1)),
+    )
+    jan, feb, march, april = (date(2026, m, 1) for m in (1, 2, 3, 4))
+    want = [(jan, jan, 2, 2), (jan, feb, 2, 0), (jan, march, 2, 0), (jan, april, 2, 1), (feb, feb, 1, 1), (feb, march, 1, 0), (feb, april, 1, 1), (april, april, 1, 1)]
+    again = [(9, *row[1:3], START + timedelta(days=300), *row[4:]) for row in files[0]]
+    for frames in (files, (again, *reversed(files))):
+        assert sorted(tuple(r) for r in sales_history.customer_retention(frame(spark, *frames)).collect()) == want
+    assert sales_history.customer_retention(frame(spark)).collect() == []
+
+
+def test_month_figures_as_known_at_every_month_end(spark):
+    # Made-up deliveries; ``at`` counts days from the first of January, so 31 is in February, 59 in March and 90 in April.
+    sale = lambda i, n: f"{i},1,c,r,30,NL,Desk,{n}"
+    files = (
+        delivery(1, "telesales", "20260105", [sale(1, 10), sale(2, 5)], at=5),
+        delivery(2, "telesales", "20260120", [sale(3, 1)], at=40),  # late
+        delivery(3, "telesales", "20260105", [sale(1, 7), sale(2, 5)], at=95),  # corrected
+        delivery(4, "telesales", "20260105", [sale(1, 7), sale(2, 5)], at=96),  # the same again
+        delivery(5, "telesales", "20260210", [sale(2, 4), sale(4, "")], at=97),  # sale 2 is moved to February
+    )
+    end = {m: date(2026, m + 1, 1) - timedelta(days=1) for m in (1, 2, 3, 4)}
+    jan, feb = date(2026, 1, 1), date(2026, 2, 1)
+    want = {(end[1], jan, 15, None), (end[2], jan, 16, 1), (end[3], jan, 16, 0), (end[4], jan, 8, -8), (end[4], feb, 4, None)}
+    rows = sales_history.sales_restatements(frame(spark, *files)).collect()
+    assert len(rows) == len(want) and {tuple(r) for r in rows} == want
+    assert sales_history.sales_restatements(frame(spark)).collect() == []
+
+
+def test_last_known_figures_are_those_of_the_monthly_sales(spark, data_root):
+    for folder in ("odd", "sf0.001"):
+        drops = read_table(spark, f"{data_root}/{folder}", "csv_drops")
+        restated = sales_history.sales_restatements(drops).collect()
+        last = max(r.known_by for r in restated)
+        totals = {r.month: r.n for r in sales_history.monthly_department_sales(drops).groupBy("month").agg(F.sum("quantity").alias("n")).collect()}
+        assert {r.month: r.quantity for r in restated if r.known_by == last} == totals
+
+
 def test_every_point_of_a_busy_key_meets_one_stretch(spark):
     days = [date(2026, 1, 1) + timedelta(days=i) for i in range(300)]
     dated = spark.createDataFrame([(1, d, f"v{i // 7}") for i, d in enumerate(days[50:])], "key long, day date, value string")
