@@ -38,8 +38,8 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the mix into sequences of at most 1024 tokens."""
-    return sequence_packing.pack_documents(docs, catalog.tokenizer_file("byte_bpe_50k.json"))
+    """Pack the mix into sequences of at most 1024 tokens, written out piece by piece with their token ids."""
+    return sequence_packing.in_sequence_order(sequence_packing.pack_documents(docs, catalog.tokenizer_file("byte_bpe_50k.json")))
 
 
 STAGES = [

@@ -19,7 +19,7 @@ def tokenizer_file(name: str) -> str:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in training sequences of at most 1024 tokens."""
-    return sequence_packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return sequence_packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json")).drop("ids")
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,22 +36,22 @@ from telesight.llm.tokenizing import tokenizer_definition, word_encoder
 #: Groups of large lengths, and the share of a sequence beyond which a length is large.
 GROUPS, LARGE = 100, 1 / 3
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
 
 
 def cut_documents(documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """The pieces of every document: its token ids and ``end_id``, cut to ``capacity``.
 
     A null text counts as empty and gives one piece holding only ``end_id``.
-    Returns doc_id, piece, start, length and ids_crc32 (of the piece's ids as
-    little-endian unsigned 32-bit numbers).
+    Returns doc_id, piece, start, length, ids_crc32 (of the piece's ids as
+    little-endian unsigned 32-bit numbers) and the ids themselves.
     """
     definition = tokenizer_definition(tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = word_encoder(definition), int(end_id).to_bytes(4, "little")
         for batch in batches:
-            rows = []
+            rows, held = [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = memoryview(encoder.encode(text.as_py() or "") + end)
                 stop, total, piece = (len(ids) // 4 - 1) % capacity + 1, len(ids) // 4, 0
@@ -59,10 +59,12 @@ def cut_documents(documents: DataFrame, tokenizer_path: str, capacity: int, end_
                 while start < total:
                     rows.append((doc_id, piece, start, stop - start, zlib.crc32(ids[4 * start : 4 * stop])))
                     start, stop, piece = stop, stop + capacity, piece + 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [[]] * 5, ARROW_TYPES, strict=True)],
-                names=["doc_id", "piece", "start", "length", "ids_crc32"],
-            )
+                held.append(ids)
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [[]] * 5, ARROW_TYPES, strict=True)]
+            # The pieces follow each other as their documents do, so their lengths cut the joined ids.
+            ends = np.cumsum([0, *(row[3] for row in rows)], dtype=np.int32)
+            columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(held), "<i4"))))
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
@@ -211,7 +213,14 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 10
     """Pack all documents into sequences of at most ``capacity`` tokens.
 
     Needs doc_id and text; other columns are ignored. Returns one row per
-    piece: doc_id, piece, start, length, ids_crc32, sequence_id and offset. An
-    empty table gives no rows. Rows that repeat a doc_id are packed like others.
+    piece: doc_id, piece, start, length, ids_crc32, ids (its tokens),
+    sequence_id and offset. An empty table gives no rows. Rows that repeat a
+    doc_id are packed like others. ``in_sequence_order`` puts the pieces of
+    each sequence together.
     """
     return pack_pieces(settled(cut_documents(documents, tokenizer_path, capacity, end_id), "pieces"), capacity)
+
+
+def in_sequence_order(packed: DataFrame) -> DataFrame:
+    """Packed pieces with those of each sequence next to each other, in order, so that a reader only appends their ids."""
+    return packed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")

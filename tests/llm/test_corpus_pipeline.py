@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from telesight.llm import catalog
 
 #: Columns beside those that the stages need.
 EXTRA = ("spans", "removed_lines", "n_removed", "size", "component_id", "kept")
@@ -35,3 +39,12 @@ def test_stages_keep_clean_documents_and_their_columns(spark, tmp_path):
     packed = stages["packing"](spark, kept, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == found
     assert packed.where("length > 1024 OR offset + length > 1024").isEmpty()
+    # Read as written, the pieces of each sequence follow each other without gaps and hold the tokens of the mixed texts.
+    written = corpus_pipeline.settled(packed, "packing")
+    sequences: dict[int, int] = {}
+    for row in written.select("sequence_id", "offset", "length", "ids").collect():
+        assert row.offset == sequences.get(row.sequence_id, 0) and len(row.ids) == row.length
+        sequences[row.sequence_id] = row.offset + row.length
+    tokenizer = Tokenizer.from_file(catalog.tokenizer_file("byte_bpe_50k.json"))
+    ids = Counter(i for r in kept.select("text").collect() for i in [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 2])
+    assert Counter(i for r in written.select("ids").collect() for i in r.ids) == ids
