@@ -10,6 +10,12 @@ from telesight.sources.scratch import settled
 #: Products of one company that one task combines with all its others.
 DEALT_TOGETHER = 1000
 
+#: Pairs of alike products up to which every task gets all of them.
+FEW_PAIRS = 1_000_000
+
+#: Companies that one task scores products for, on average, if every task gets all pairs.
+COMPANIES_PER_TASK = 10_000
+
 
 def company_baskets(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     """What every company has bought, in numbers, which take far less work to pair and to sum than names.
@@ -55,6 +61,20 @@ def product_similarity(dealt: DataFrame) -> DataFrame:
     return half.unionByName(mirrored)
 
 
+def company_matches(baskets: DataFrame, dealt: DataFrame, similarity: DataFrame) -> DataFrame:
+    """``company_no``, ``other_no`` and ``similarity`` for each product of a company and each one like it.
+
+    With few pairs of products, every task gets all of them and companies stay
+    whole, so scores are summed and ranked where they are made. Otherwise both
+    sides are dealt by product.
+    """
+    if similarity.count() > FEW_PAIRS:
+        return dealt.select("company_no", F.explode("part").alias("product_no")).join(similarity, "product_no")
+    tasks = baskets.count() // COMPANIES_PER_TASK + int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    whole = baskets.select("company_no", "products").repartition(tasks, "company_no")
+    return whole.select("company_no", F.explode("products").alias("product_no")).join(F.broadcast(similarity), "product_no")
+
+
 def next_product_offers(sales: DataFrame, n: int = 3) -> DataFrame:
     """Per company, the ``n`` products it has not bought that best match what it has.
 
@@ -65,7 +85,7 @@ def next_product_offers(sales: DataFrame, n: int = 3) -> DataFrame:
     """
     products, baskets = company_baskets(sales)
     dealt = dealt_baskets(baskets)
-    matches = dealt.select("company_no", F.explode("part").alias("product_no")).join(product_similarity(dealt), "product_no")
+    matches = company_matches(baskets, dealt, settled(product_similarity(dealt), "similarity"))
     scores = (
         matches.groupBy("company_no", "other_no")
         .agg(F.round(F.sum("similarity"), 9).alias("score"), F.max(F.col("product_no") == F.col("other_no")).alias("_has"))

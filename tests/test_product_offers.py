@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -69,3 +70,14 @@ def test_a_company_with_very_many_products_is_dealt_over_tasks(spark, monkeypatc
     assert dealt.select(F.spark_partition_id()).distinct().count() > 1
     got, want = as_offers(product_offers.next_product_offers(sales)), expected_offers(rows)
     assert got.keys() == want.keys() and all(math.isclose(got[k][1], want[k][1], abs_tol=2e-9) for k in want)
+
+
+def test_scores_are_summed_where_they_are_made(spark, monkeypatch, capsys):
+    rows = [(f"c{i}", f"p{j}", 1) for i in range(40) for j in range(i % 7, 20, 3)]
+    sales = sales_frame(spark, rows)
+    offers = product_offers.next_product_offers(sales)
+    offers.explain()
+    # Few pairs of products: no company's partial scores are exchanged.
+    assert not re.search(r"hashpartitioning\(company_no#\d+L, other_no", capsys.readouterr().out)
+    monkeypatch.setattr(product_offers, "FEW_PAIRS", 0)
+    assert as_offers(offers).keys() == as_offers(product_offers.next_product_offers(sales)).keys() == expected_offers(rows).keys()
