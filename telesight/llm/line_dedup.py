@@ -17,7 +17,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telesight.llm.linking import linked_components
+from telesight.llm.linking import linked_components, shared_buckets
 from telesight.llm.tables import settled
 
 #: Least edit similarity in percent: 100 minus the edits per 100 characters of the longer line.
@@ -133,12 +133,10 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     parts = [F.shiftrightunsigned("simhash", BLOCK * i).bitwiseAND(F.lit((1 << BLOCK) - 1)) for i in range(BITS // BLOCK)]
     of_simhash = F.array(*(F.xxhash64(F.lit(4 * i + j), parts[i], parts[j]) for i, j in combinations(range(len(parts)), 2)))
     keys = F.when(F.col("simhash").isNotNull(), of_simhash).otherwise(of_text)
-    members = classes.select(F.explode(keys).alias("bucket"), "id", "size", "first")
-    shared = members.groupBy("bucket").agg(F.count("*").alias("many")).where("many > 1").select("bucket")
-    members = settled(members.join(shared, "bucket"), "shared-blocks")
+    shared = shared_buckets(classes.select(F.explode(keys).alias("bucket"), "id"))
 
     # The candidates' texts are read again from the documents that hold them first.
-    candidates = members.select("id", "first.*").distinct()
+    candidates = classes.join(shared.select("id").distinct(), "id").select("id", "first.*")
     in_documents = documents.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
     lines = _lines(in_documents).join(candidates, ["doc_id", "line_no"]).dropDuplicates(["id"])
     texts = settled(_with_simhash(lines, F.lit(True)).select("id", "line", "simhash"), "line-texts")
@@ -158,7 +156,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     likely = (
         f"100 * least(size, size_2) >= {SIMILAR} * greatest(size, size_2) AND bit_count(simhash ^ simhash_2) <= IF(size < {LONG_LINE}, {MOST_BITS_SHORT}, {MOST_BITS})"
     )
-    found, _ = linked_components(members.drop("first").join(texts.select("id", "simhash"), "id"), likely, confirm)
+    found, _ = linked_components(shared, texts.select("id", F.length("line").alias("size"), "simhash"), likely, confirm)
     grouped = classes.select("h1", "h2", "id", "first", "n").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     groups = grouped.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("total")).where("total > 1")
     copied = grouped.join(groups, "component").select("h1", "h2", "kept")

@@ -11,35 +11,35 @@ from telesight.llm.components import components
 from telesight.llm.tables import settled
 
 
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """The rows (bucket, id) of buckets that hold more than one id, with a, the bucket's smallest id."""
+    centres = members.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a != last").drop("last")
+    return settled(members.select("bucket", "id").join(centres, "bucket"), "buckets")
+
+
 def linked_components(
-    members: DataFrame, likely: str, confirm: Callable[[DataFrame], DataFrame]
+    shared: DataFrame, traits: DataFrame, likely: str, confirm: Callable[[DataFrame], DataFrame]
 ) -> tuple[DataFrame, DataFrame]:
     """Components of all confirmed links between members of the same bucket.
 
-    ``members`` has bucket, id and what the condition ``likely`` needs: it is
-    true for every pair that may be alike, the second one's columns ending in
-    _2. ``confirm`` takes pairs (a, b) and returns those that are alike. First every member is compared with its
-    bucket's smallest id. Members which that leaves in different components
-    are then compared with each other, so no link that could change a
-    component is missed, while a large group of copies costs one comparison
-    per member. Returns the components (id, component) and the links found.
+    ``shared`` comes from ``shared_buckets``. ``traits`` has one row per id
+    with what the condition ``likely`` needs: it is true for every pair that
+    may be alike, the second one's columns ending in _2. ``confirm`` takes
+    pairs (a, b) and returns those that are alike. First every member is
+    compared with its bucket's smallest id. Members which that leaves in
+    different components are then compared with each other, so no link that
+    could change a component is missed, while a large group of copies costs
+    one comparison per member. Only these members' traits are read. Returns
+    the components (id, component) and the links found.
     """
-    members = settled(members, "buckets")
-    centres = members.groupBy("bucket").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    held = members.join(centres, "bucket")
-    first = held.where("id != a").select("a", F.col("id").alias("b")).distinct()
+    first = shared.where("id != a").select("a", F.col("id").alias("b")).distinct()
     links = settled(confirm(first), "links")
     found = components(links)
 
-    apart = settled(
-        held.drop("n")
-        .join(found, "id", "left")
-        .withColumn("component", F.coalesce("component", "id")),
-        "members",
-    )
+    apart = shared.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = apart.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    apart = apart.where("id != a").join(mixed.select("bucket"), "bucket")
-    other = apart.select("bucket", *(F.col(c).alias(f"{c}_2") for c in apart.columns if c not in ("bucket", "a")))
+    apart = settled(apart.where("id != a").join(mixed.select("bucket"), "bucket").drop("a").join(traits, "id"), "members")
+    other = apart.select("bucket", *(F.col(c).alias(f"{c}_2") for c in apart.columns if c != "bucket"))
     rest = (
         apart.join(other, "bucket")
         .where(f"id < id_2 AND component != component_2 AND {likely}")

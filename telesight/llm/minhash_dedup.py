@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telesight.llm.linking import linked_components
+from telesight.llm.linking import linked_components, shared_buckets
 from telesight.llm.tables import settled
 
 #: Bands and coordinates in each: pairs of similarity 0.8 share a band with probability 0.99994.
@@ -169,15 +169,11 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     classed = settled(
         sketches.join(classes, key, "left").withColumn("class_id", F.coalesce("class_id", "doc_id")), "classes"
     )
-    members = (
-        classed.where("doc_id = class_id")
-        .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "bits", "map", F.posexplode("bands"))
-        .select("id", "size", "bits", "map", F.xxhash64("pos", "col").alias("bucket"))
-        .distinct()
-    )
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = settled(members.join(shared.select("bucket"), "bucket"), "shared-bands")
-    sets = settled(_sets(documents.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id"), words).dropDuplicates(["doc_id"]), "sets")
+    compared = classed.where("doc_id = class_id").withColumnsRenamed({"doc_id": "id", "n_shingles": "size"})
+    banded = compared.select("id", F.posexplode("bands")).select("id", F.xxhash64("pos", "col").alias("bucket"))
+    shared = shared_buckets(banded)
+    candidates = shared.select(F.col("id").alias("doc_id")).distinct()
+    sets = settled(_sets(documents.join(candidates, "doc_id"), words).dropDuplicates(["doc_id"]), "sets")
     differ = " + ".join(
         f"bit_count(((bits[{i}] ^ bits_2[{i}]) | shiftrightunsigned(bits[{i}] ^ bits_2[{i}], 1)) & {EVEN_BITS})"
         for i in range(BANDS * ROWS // 32)
@@ -187,7 +183,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         f"100 * least(size, size_2) >= {percent} * greatest(size, size_2) AND {differ} <= {MOST_DIFFERENT}"
         f" AND {100 + percent} * ({in_one_only}) <= {100 - percent} * (size + size_2)"
     )
-    found, _ = linked_components(members, likely, lambda pairs: _confirmed(pairs, sets, percent))
+    traits = compared.select("id", "size", "bits", "map").dropDuplicates(["id"])
+    found, _ = linked_components(shared, traits, likely, lambda pairs: _confirmed(pairs, sets, percent))
     return (
         classed.select("doc_id", "n_shingles", "class_id")
         .join(found.select(F.col("id").alias("class_id"), "component"), "class_id", "left")
