@@ -111,6 +111,30 @@ def _with_simhash(lines: DataFrame, where: Column) -> DataFrame:
     return lines.withColumn("_hashes", hashes).withColumn("simhash", simhash).drop("_hashes")
 
 
+def _distance(most: Column, size: Column) -> Column:
+    """The edit distance of line_a and line_b, the shorter one of ``size`` characters; -1 if it is above ``most``.
+
+    Equal beginnings and ends change nothing about it, so they are cut first, in
+    pieces of a half, a quarter and so on of the shorter line. The time that the
+    rest takes grows with the limit, and most copies have few edits.
+    """
+    pair = lambda cut, p: F.struct(cut(p["a"]).alias("a"), cut(p["b"]).alias("b"))
+
+    def cut(p: Column, part: Column) -> Column:
+        n = F.floor(size / F.abs(part)).cast("int")
+        start = (part > 0) & (F.left(p["a"], n) == F.left(p["b"], n))
+        end = (part < 0) & (F.right(p["a"], n) == F.right(p["b"], n))
+        after, before = (lambda x: F.substring(x, n + 1, F.length(x))), (lambda x: F.left(x, F.length(x) - n))
+        return F.when(start, pair(after, p)).when(end, pair(before, p)).otherwise(p)
+
+    def edits(p: Column) -> Column:
+        few = F.levenshtein(p["a"], p["b"], FEW_EDITS)
+        return F.when((few >= 0) & (few <= most), few).when(most <= FEW_EDITS, -1).otherwise(F.call_function("levenshtein", p["a"], p["b"], most))
+
+    parts = F.array(*(F.lit(part) for part in (2, 4, 8, 16, -2, -4, -8, -16)))
+    return F.aggregate(parts, F.struct(F.col("line_a").alias("a"), F.col("line_b").alias("b")), cut, edits)
+
+
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """doc_id and line_no (from 0) of every line to remove: all but the first occurrence of each group.
 
@@ -143,14 +167,10 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 
     def confirm(pairs: DataFrame) -> DataFrame:
         one, other = (texts.select(F.col("id").alias(i), F.col("line").alias(f"line_{i}")) for i in ("a", "b"))
-        shorter, longer = (f"{f}(length(line_a), length(line_b))" for f in ("least", "greatest"))
-        most = f"CAST(floor({longer} * {100 - SIMILAR} / 100) AS INT)"
-        # The time that a distance takes grows with its limit, and most copies have few edits.
-        alike = (
-            f"CASE WHEN 100 * {shorter} < {SIMILAR} * {longer} THEN false"
-            f" WHEN levenshtein(line_a, line_b, least({FEW_EDITS}, {most})) >= 0 THEN true"
-            f" WHEN {most} <= {FEW_EDITS} THEN false ELSE levenshtein(line_a, line_b, {most}) >= 0 END"
-        )
+        sizes = F.length("line_a"), F.length("line_b")
+        shorter, longer = F.least(*sizes), F.greatest(*sizes)
+        most = F.floor(longer * (100 - SIMILAR) / 100).cast("int")
+        alike = F.when(longer - shorter > most, False).otherwise(_distance(most, shorter) >= 0)
         return pairs.join(one, "a").join(other, "b").where(alike).select("a", "b")
 
     likely = (
